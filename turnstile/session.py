@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", app: str = "turnstile",
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
+    conf.setdefault("spark.driver.memory", "8g")
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
