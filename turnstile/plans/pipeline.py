@@ -104,9 +104,10 @@ report AS (
 """
 
 
-def stages_sql(final_select: str) -> str:
-    """A full reference query: the shared stages followed by ``final_select``."""
-    return "WITH RECURSIVE " + SWIPE_STAGES_SQL + "\n" + final_select
+def stages_sql(final_select: str, extra_ctes: str = "") -> str:
+    """A full reference query: the shared stages, then ``extra_ctes``, then ``final_select``."""
+    more = ",\n" + extra_ctes.strip() if extra_ctes.strip() else ""
+    return "WITH RECURSIVE " + SWIPE_STAGES_SQL.rstrip() + more + "\n" + final_select
 
 
 VALID_SWIPES_SQL = stages_sql("SELECT event_id, employee_id, make_timestamp(epoch_us(ts)) AS ts, direction, door_id, "
