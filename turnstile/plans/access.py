@@ -9,7 +9,7 @@ from turnstile.functions.joins import bounded_broadcast
 from turnstile.functions.time import MICROS_PER_HOUR, micros, utc_date, utc_instant
 from turnstile.operators import passback, swipes
 from turnstile.operators.sequence import with_neighbors
-from turnstile.plans.pipeline import Pipeline
+from turnstile.plans.pipeline import Pipeline, stages_sql
 from turnstile.session import run_dir
 from turnstile.sources import write_snapshot
 
@@ -182,3 +182,99 @@ def outage_backlog_merge(spark: SparkSession, folder: str, cutoff: str = "2026-0
     merged = passback.backlog_reconcile(ledger, backlog)
     out = write_snapshot(merged, f"{base}/ledger_merged")
     return out.select("event_id", "employee_id", "ts", "direction", "granted", "reason", "previous_reason")
+
+
+# Reference SQL (DuckDB dialect) for the access jobs at their default parameters.
+
+
+def decide_sql(source: str) -> str:
+    """Reference decisions over the swipes of CTE ``source``."""
+    return f"""SELECT event_id, employee_id, ts, direction, door_id,
+         NOT (direction = 'IN' AND coalesce(prev = 'IN', false)) AS granted,
+         CASE WHEN direction = 'IN' AND prev = 'IN' THEN 'passback'
+              WHEN direction = 'OUT' AND (prev IS NULL OR prev = 'OUT') THEN 'orphan_exit' ELSE 'ok' END AS reason
+  FROM (SELECT *, lag(direction) OVER (PARTITION BY employee_id ORDER BY ts, event_id) AS prev FROM {source})"""
+
+
+def _at(text: str) -> str:
+    return f"TIMESTAMPTZ '{text}:00+00'"
+
+
+_OPEN_AT_CTE = f"""
+upto AS (SELECT * FROM decisions WHERE ts <= {_at('2026-03-18 04:00')}),
+open_at AS (
+  SELECT employee_id, ts, event_id, door_id FROM (
+    SELECT *, count(*) FILTER (WHERE direction = 'OUT')
+                OVER (PARTITION BY employee_id ORDER BY ts, event_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS outs_after
+    FROM upto)
+  WHERE direction = 'IN' AND reason = 'ok' AND coalesce(outs_after, 0) = 0)
+"""
+PRESENCE_SNAPSHOT_SQL = stages_sql(
+    "SELECT employee_id, make_timestamp(epoch_us(ts)) AS inside_since, event_id AS entry_event_id, "
+    "door_id AS entry_door_id FROM open_at", _OPEN_AT_CTE)
+EMERGENCY_ROLL_CALL_SQL = stages_sql("""
+SELECT o.employee_id, u.username, make_timestamp(epoch_us(o.ts)) AS inside_since, o.door_id AS entry_door_id, d.building
+FROM open_at o LEFT JOIN doors d ON d.door_id = o.door_id LEFT JOIN auth_users u ON u.id = o.employee_id""", _OPEN_AT_CTE)
+_TRAIL_CTE = """
+trail AS (
+  SELECT *, CAST(row_number() OVER w AS BIGINT) AS seq, lag(door_id) OVER w AS prev_door_id,
+         epoch_us(ts) - lag(epoch_us(ts)) OVER w AS gap_us
+  FROM decisions WINDOW w AS (PARTITION BY employee_id ORDER BY ts, event_id))
+"""
+_RANGE = f"ts >= {_at('2026-03-09 00:00')} AND ts < {_at('2026-03-16 00:00')}"
+AUDIT_TRAIL_SQL = stages_sql(
+    "SELECT event_id, employee_id, make_timestamp(epoch_us(ts)) AS ts, direction, door_id, granted, reason, seq, "
+    f"prev_door_id, gap_us FROM trail WHERE {_RANGE}", _TRAIL_CTE)
+AUDIT_SUMMARY_SQL = stages_sql(f"""
+SELECT employee_id,
+       CAST(count(*) FILTER (WHERE direction = 'IN' AND reason = 'ok') AS BIGINT) AS entries,
+       CAST(count(*) FILTER (WHERE direction = 'OUT') AS BIGINT) AS exits,
+       CAST(count(*) FILTER (WHERE reason = 'passback') AS BIGINT) AS denials,
+       CAST(count(*) FILTER (WHERE reason = 'orphan_exit') AS BIGINT) AS orphan_exits
+FROM decisions WHERE {_RANGE} GROUP BY employee_id""")
+PASSBACK_OFFENDERS_SQL = stages_sql("""
+SELECT CAST(rnk AS INTEGER) AS rank, employee_id, passbacks FROM (
+  SELECT employee_id, CAST(count(*) AS BIGINT) AS passbacks,
+         row_number() OVER (ORDER BY count(*) DESC, employee_id) AS rnk
+  FROM decisions WHERE reason = 'passback' GROUP BY employee_id) WHERE rnk <= 10""")
+ORPHAN_EXITS_BY_DOOR_SQL = stages_sql("""
+SELECT door_id, CAST(count(*) AS BIGINT) AS exits,
+       CAST(count(*) FILTER (WHERE reason = 'orphan_exit') AS BIGINT) AS orphan_exits,
+       count(*) FILTER (WHERE reason = 'orphan_exit') / count(*) AS orphan_share
+FROM decisions WHERE direction = 'OUT' AND door_id IS NOT NULL GROUP BY door_id""")
+INACTIVE_ACCOUNT_SWIPES_SQL = stages_sql("""
+SELECT v.event_id, v.employee_id, make_timestamp(epoch_us(v.ts)) AS ts, v.door_id,
+       CASE WHEN u.id IS NULL THEN 'unknown_account' ELSE 'inactive_account' END AS issue
+FROM valid v LEFT JOIN auth_users u ON u.id = v.employee_id
+WHERE u.id IS NULL OR NOT u.is_active""")
+SWIPE_REJECT_SUMMARY_SQL = stages_sql("""
+SELECT CAST(make_timestamp(epoch_us(received_at)) AS DATE) AS day, coalesce(reject_reason, 'valid') AS outcome,
+       CAST(count(*) AS BIGINT) AS input_rows, CAST(count(DISTINCT event_id) AS BIGINT) AS events
+FROM raw_checked GROUP BY ALL""")
+BADGE_LAST_SEEN_SQL = stages_sql("""
+SELECT l.employee_id, make_timestamp(epoch_us(l.ts)) AS last_ts, l.direction AS last_direction,
+       l.door_id AS last_door_id, u.is_active
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY ts DESC, event_id DESC) AS rn FROM valid)
+      WHERE rn = 1) l
+LEFT JOIN auth_users u ON u.id = l.employee_id""")
+HOURLY_OCCUPANCY_SQL = stages_sql("""
+SELECT make_timestamp(h * 3600000000) AS hour_start, CAST(count(iv.s) AS BIGINT) AS inside
+FROM (SELECT unnest(range(min(epoch_us(ts)) // 3600000000, max(epoch_us(ts)) // 3600000000 + 1)) AS h FROM valid) hours
+LEFT JOIN (SELECT epoch_us(ts) AS s, direction,
+                  lead(epoch_us(ts)) OVER (PARTITION BY employee_id ORDER BY ts, event_id) AS e FROM valid) iv
+  ON iv.direction = 'IN' AND iv.s <= h * 3600000000 AND (iv.e IS NULL OR iv.e > h * 3600000000)
+GROUP BY h""")
+LONG_STAYS_SQL = stages_sql("SELECT employee_id, entry_event_id, entry_ts, exit_ts, duration_us FROM stays "
+                            "WHERE duration_us > 57600000000")
+INCREMENTAL_LEDGER_SQL = stages_sql(
+    "SELECT event_id, employee_id, make_timestamp(epoch_us(ts)) AS ts, direction, door_id, granted, reason "
+    f"FROM decisions WHERE ts >= {_at('2026-03-23 00:00')}")
+OUTAGE_BACKLOG_MERGE_SQL = stages_sql(f"""
+SELECT m.event_id, m.employee_id, make_timestamp(epoch_us(m.ts)) AS ts, m.direction, m.granted, m.reason,
+       o.reason AS previous_reason
+FROM merged m LEFT JOIN before_outage o ON o.event_id = m.event_id""", f"""
+landed AS (SELECT * FROM valid WHERE received_at < {_at('2026-03-16 06:30')}),
+combined AS (SELECT * FROM valid WHERE received_at < {_at('2026-03-16 06:30')} OR ts < {_at('2026-03-16 06:30')}),
+before_outage AS ({decide_sql('landed')}),
+merged AS ({decide_sql('combined')})
+""")

@@ -11,7 +11,7 @@ from turnstile import schemas
 from turnstile.functions.joins import bounded_broadcast
 from turnstile.functions.time import utc_instant
 from turnstile.operators import attendance, hierarchy, passback
-from turnstile.plans.pipeline import Pipeline
+from turnstile.plans.pipeline import Pipeline, stages_sql
 from turnstile.session import run_dir
 from turnstile.sources import write_snapshot
 
@@ -176,3 +176,98 @@ def stay_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     q = F.percentile_approx(F.col("duration_us") / 3_600_000_000.0, [0.5, 0.9], 10000)
     return (s.groupBy("team_id").agg(F.count(F.lit(1)).alias("stays"), q.alias("q"))
             .select("team_id", "stays", F.col("q")[0].alias("p50_h"), F.col("q")[1].alias("p90_h")))
+
+
+# Reference SQL (DuckDB dialect) for the attendance and hierarchy jobs at their default parameters.
+DAILY_SITE_TIME_SQL = stages_sql("""
+SELECT employee_id, CAST(make_timestamp(d * 86400000000) AS DATE) AS work_date,
+       make_timestamp(min(ps) - 28800000000) AS first_in, make_timestamp(max(pe) - 28800000000) AS last_out,
+       CAST(sum(pe - ps) AS BIGINT) AS onsite_us
+FROM (SELECT employee_id, d, greatest(s, d * 86400000000) AS ps, least(e, (d + 1) * 86400000000) AS pe
+      FROM (SELECT employee_id, epoch_us(entry_ts) + 28800000000 AS s, epoch_us(exit_ts) + 28800000000 AS e
+            FROM stays WHERE exit_ts IS NOT NULL) x,
+           LATERAL (SELECT unnest(range(x.s // 86400000000, x.e // 86400000000 + 1)) AS d))
+WHERE pe > ps GROUP BY employee_id, d""")
+EMPLOYEE_MONTHLY_HOURS_SQL = stages_sql("""
+SELECT employee_id, CAST(date_trunc('month', work_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS days_present,
+       CAST(sum(onsite_us) AS BIGINT) AS onsite_us
+FROM daily GROUP BY ALL""")
+CONSECUTIVE_WORKDAYS_SQL = stages_sql("""
+SELECT employee_id, CAST(arg_max(n, (n, -epoch(s))) AS INTEGER) AS longest_run, arg_max(s, (n, -epoch(s))) AS run_start
+FROM (SELECT employee_id, count(*) AS n, min(work_date) AS s
+      FROM (SELECT employee_id, work_date,
+                   work_date - CAST(row_number() OVER (PARTITION BY employee_id ORDER BY work_date) AS INTEGER) AS g
+            FROM daily) GROUP BY employee_id, g)
+GROUP BY employee_id""")
+ABSENCE_REPORT_SQL = stages_sql("""
+SELECT CAST(d.day AS DATE) AS work_date, a.employee_id, a.team_id
+FROM assigned a JOIN auth_users u ON u.id = a.employee_id AND u.is_active
+JOIN (SELECT unnest(generate_series(DATE '2026-03-02', DATE '2026-04-03', INTERVAL 1 DAY)) AS day) d
+  ON isodow(d.day) <= 5 AND epoch_us(u.date_joined) < epoch_us(CAST(d.day AS DATE) + 1) * 1
+WHERE NOT EXISTS (SELECT 1 FROM daily dl WHERE dl.employee_id = a.employee_id AND dl.work_date = CAST(d.day AS DATE))""")
+_SCOPE_CTE = """
+scope_pairs AS (
+  SELECT DISTINCT t.manager_id, a.employee_id
+  FROM org_teams t JOIN closure c ON c.ancestor_id = t.team_id JOIN assigned a ON a.team_id = c.descendant_id
+  WHERE t.manager_id IS NOT NULL),
+viewer AS (SELECT arg_min(manager_id, team_id) AS viewer_id FROM org_teams WHERE parent_team_id IS NULL),
+viewer_scope AS (
+  SELECT DISTINCT c.descendant_id AS team_id FROM org_teams t JOIN closure c ON c.ancestor_id = t.team_id
+  WHERE t.manager_id = (SELECT viewer_id FROM viewer))
+"""
+MANAGER_SCOPE_PAIRS_SQL = stages_sql("SELECT manager_id, employee_id FROM scope_pairs", _SCOPE_CTE)
+MANAGER_DASHBOARD_SQL = stages_sql("SELECT * FROM report WHERE team_id IN (SELECT team_id FROM viewer_scope)",
+                                   _SCOPE_CTE)
+MANAGER_SCOPED_AUDIT_SQL = stages_sql("""
+SELECT event_id, employee_id, make_timestamp(epoch_us(ts)) AS ts, direction, door_id, granted, reason, seq,
+       prev_door_id, gap_us
+FROM trail
+WHERE ts >= TIMESTAMPTZ '2026-03-09 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-16 00:00:00+00'
+  AND employee_id IN (SELECT employee_id FROM scope_pairs WHERE manager_id = (SELECT viewer_id FROM viewer))""",
+    _SCOPE_CTE + """,
+trail AS (
+  SELECT *, CAST(row_number() OVER w AS BIGINT) AS seq, lag(door_id) OVER w AS prev_door_id,
+         epoch_us(ts) - lag(epoch_us(ts)) OVER w AS gap_us
+  FROM decisions WINDOW w AS (PARTITION BY employee_id ORDER BY ts, event_id))""")
+TEAM_SUBTREE_HEADCOUNT_SQL = stages_sql("""
+SELECT t.team_id,
+       CAST((SELECT max(depth) FROM closure c WHERE c.descendant_id = t.team_id) AS INTEGER) AS level,
+       CAST((SELECT count(*) FROM assigned a WHERE a.team_id = t.team_id) AS BIGINT) AS direct_members,
+       CAST((SELECT count(*) FROM assigned a JOIN closure c ON c.descendant_id = a.team_id
+             WHERE c.ancestor_id = t.team_id) AS BIGINT) AS subtree_members,
+       CAST((SELECT count(*) FROM closure c WHERE c.ancestor_id = t.team_id AND c.depth > 0) AS BIGINT) AS subtree_teams
+FROM org_teams t""")
+EMPLOYEE_MANAGER_CHAIN_SQL = stages_sql("""
+SELECT a.employee_id, a.team_id,
+       coalesce(list(m.manager_id ORDER BY m.d) FILTER (WHERE m.manager_id IS NOT NULL), CAST([] AS BIGINT[])) AS chain
+FROM assigned a LEFT JOIN (
+  SELECT c.descendant_id AS team_id, t.manager_id, min(c.depth) AS d
+  FROM closure c JOIN org_teams t ON t.team_id = c.ancestor_id WHERE t.manager_id IS NOT NULL
+  GROUP BY c.descendant_id, t.manager_id) m ON m.team_id = a.team_id
+GROUP BY a.employee_id, a.team_id""")
+SPAN_OF_CONTROL_SQL = stages_sql("""
+SELECT t.manager_id, CAST(count(*) AS BIGINT) AS teams_managed,
+       CAST((SELECT count(DISTINCT a.employee_id) FROM assigned a JOIN org_teams t2 ON t2.team_id = a.team_id
+             WHERE t2.manager_id = t.manager_id) AS BIGINT) AS direct_members,
+       CAST((SELECT count(*) FROM scope_pairs s WHERE s.manager_id = t.manager_id) AS BIGINT) AS scope_members
+FROM org_teams t WHERE t.manager_id IS NOT NULL GROUP BY t.manager_id""", _SCOPE_CTE)
+TEAM_PRESENCE_SNAPSHOT_SQL = stages_sql("""
+SELECT t.team_id, CAST(coalesce(h.headcount, 0) AS BIGINT) AS headcount,
+       CAST((SELECT count(*) FROM assigned a JOIN closure c ON c.descendant_id = a.team_id
+             WHERE c.ancestor_id = t.team_id AND a.employee_id IN (SELECT employee_id FROM inside)) AS BIGINT) AS inside
+FROM org_teams t LEFT JOIN headcounts h ON h.team_id = t.team_id""", """
+inside AS (
+  SELECT employee_id FROM (
+    SELECT employee_id, arg_max(direction, (ts, event_id)) AS last_dir FROM decisions
+    WHERE ts <= TIMESTAMPTZ '2026-03-18 04:00:00+00' GROUP BY employee_id) WHERE last_dir = 'IN')""")
+TEAM_RATE_RANKING_SQL = stages_sql("""
+SELECT work_date, level, CAST(rnk AS INTEGER) AS rank, team_id, attendance_rate FROM (
+  SELECT r.work_date, l.level, r.team_id, r.attendance_rate,
+         row_number() OVER (PARTITION BY r.work_date, l.level ORDER BY r.attendance_rate, r.team_id) AS rnk
+  FROM report r JOIN (SELECT descendant_id AS team_id, CAST(max(depth) AS INTEGER) AS level FROM closure GROUP BY 1) l
+    ON l.team_id = r.team_id) WHERE rnk <= 5""")
+TEAM_MONTHLY_ROLLUP_SQL = stages_sql("""
+SELECT team_id, CAST(date_trunc('month', work_date) AS DATE) AS month, CAST(sum(present) AS BIGINT) AS person_days,
+       CAST(sum(onsite_us) AS BIGINT) AS onsite_us, CAST(count(*) AS BIGINT) AS report_days,
+       avg(attendance_rate) AS mean_rate
+FROM report GROUP BY ALL""")
