@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Python's str.strip() removes every character for which str.isspace() is
-# true: the Unicode White_Space characters plus the separators U+001C..U+001F.
-# Spark's trim() removes only the ASCII space, so a regular expression is used.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# The characters Python's str.isspace() accepts, which str.strip() removes:
+# tab to carriage return, the file/group/record/unit separators, space, next
+# line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space. Spark's trim() with this set removes exactly these.
+PY_WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                 "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                 "\u2028\u2029\u202f\u205f\u3000")
 _WORD_SPLIT = r'"[^"]*"|\S+'
 
 
 def py_strip(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space, as ``str.strip()`` does."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_SPACE, "")
+    return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(PY_WHITESPACE))
 
 
 def search_terms(text: str) -> list[str]:

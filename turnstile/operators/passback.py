@@ -40,27 +40,44 @@ def passback_decide(swipes: DataFrame) -> DataFrame:
                       granted.alias("granted"), reason.alias("reason"))
 
 
-def stay_pairing(decisions: DataFrame) -> DataFrame:
-    """One row per stay: each IN with reason ok and the OUT that ends it.
-
-    The ok rows of one person strictly alternate IN, OUT, IN, OUT ...: after an
-    ok IN only denied INs can come before the next OUT, and that OUT follows
-    an IN, so it is ok too. The exit of a stay is therefore simply the next ok
-    row. A last IN with no later OUT is an open stay (NULL exit and duration).
-    """
-    ok = decisions.where(F.col("reason") == "ok").select("event_id", "employee_id", "ts", "direction")
-    ctx = with_neighbors(ok, "employee_id", ORDER, ["direction"], prev=False, nxt=True)
-    ends = F.col("next.direction") == "OUT"
-    exit_ts = F.when(ends, F.col("next.ts"))
-    return ctx.where(F.col("direction") == "IN").select(
+def _stays_from(ctx: DataFrame) -> DataFrame:
+    ends = F.col("next_match").isNotNull()
+    exit_ts = F.col("next_match.ts")
+    return ctx.where((F.col("direction") == "IN") & (F.col("reason") == "ok")).select(
         "employee_id",
         F.col("event_id").alias("entry_event_id"),
         F.col("ts").alias("entry_ts"),
-        F.when(ends, F.col("next.event_id")).alias("exit_event_id"),
+        F.when(ends, F.col("next_match.event_id")).alias("exit_event_id"),
         exit_ts.alias("exit_ts"),
         diff_micros(exit_ts, F.col("ts")).alias("duration_us"))
 
 
+def stay_pairing(decisions: DataFrame) -> DataFrame:
+    """One row per stay: each IN with reason ok and the first OUT after it.
+
+    Denied INs in between neither end nor restart a stay. A last IN with no
+    later OUT is an open stay (NULL exit and duration).
+    """
+    ctx = with_neighbors(decisions.select("event_id", "employee_id", "ts", "direction", "reason"),
+                         "employee_id", ORDER, [], prev=False, next_match=F.col("direction") == "OUT")
+    return _stays_from(ctx)
+
+
+def decide_and_pair(swipes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decisions and stays from one pass over each person's ordered swipes.
+
+    The previous swipe gives the decision and the first later OUT ends the
+    stay an ok IN starts, so both come out of the same shuffle and sort.
+    Returns ``(decisions, stays)``.
+    """
+    ctx = with_neighbors(swipes.select("event_id", "employee_id", "ts", "direction", "door_id"),
+                         "employee_id", ORDER, ["direction"], prev=True,
+                         next_match=F.col("direction") == "OUT")
+    granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
+    decided = ctx.select(*DECISION_COLUMNS[:5], granted.alias("granted"), reason.alias("reason"), "next_match")
+    return decided.drop("next_match"), _stays_from(decided)
+
+
 def presence_snapshot(decisions: DataFrame, at: Column) -> DataFrame:
     """Who is inside at instant ``at``, since when, and through which door.
 

@@ -16,7 +16,7 @@ row per ``(key, bucket)`` carries the context across bucket edges:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.time import MICROS_PER_DAY, micros
@@ -26,13 +26,23 @@ _BUCKET = "_seq_bucket"
 
 def with_neighbors(df: DataFrame, key: str, order: list[str], carry: list[str],
                    prev: bool = True, nxt: bool = False, ordinal: bool = False,
+                   next_match: Column | None = None,
                    time_col: str = "ts", bucket_us: int = MICROS_PER_DAY) -> DataFrame:
     """Add ``prev`` / ``next`` struct columns holding ``order + carry`` of the previous /
-    next row of the same ``key`` in ``order`` (NULL at the ends), and ``ordinal``,
-    the 1-based position of the row in its key's whole history."""
+    next row of the same ``key`` in ``order`` (NULL at the ends), ``ordinal``, the
+    1-based position of the row in its key's whole history, and ``next_match``,
+    the first later row for which the condition ``next_match`` holds.
+
+    "First later match" uses a growing frame over the reversed order, which
+    Spark evaluates incrementally, never a quadratic unbounded-following frame.
+    """
     fields = list(dict.fromkeys(order + carry))
     packed = F.struct(*fields)
-    b = df.withColumn(_BUCKET, F.floor(micros(time_col) / F.lit(bucket_us)))
+    # One explicit exchange feeds both the window and the per-bucket summary,
+    # so the input is shuffled (and computed) once; the null-safe join below
+    # keeps the optimiser from pushing extra filters into just one branch.
+    b = (df.withColumn(_BUCKET, F.floor(micros(time_col) / F.lit(bucket_us)))
+         .repartition(key, _BUCKET))
     w = Window.partitionBy(key, _BUCKET).orderBy(*order)
     cols = []
     if prev:
@@ -41,21 +51,37 @@ def with_neighbors(df: DataFrame, key: str, order: list[str], carry: list[str],
         cols.append(F.lead(packed).over(w).alias("_in_next"))
     if ordinal:
         cols.append(F.row_number().over(w).alias("_in_pos"))
+    if next_match is not None:
+        w_rev = (Window.partitionBy(key, _BUCKET).orderBy(*[F.col(o).desc() for o in order])
+                 .rowsBetween(Window.unboundedPreceding, -1))
+        cols.append(F.last(F.when(next_match, packed), ignorenulls=True).over(w_rev).alias("_in_match"))
     local = b.select("*", *cols)
 
-    summary = b.groupBy(key, _BUCKET).agg(F.min(packed).alias("_first"), F.max(packed).alias("_last"),
-                                         F.count(F.lit(1)).alias("_n"))
+    # The summary reads every input column, so its projection of the shared
+    # exchange is the window branch's and Spark reuses the exchange.
+    whole = F.struct(*fields, *[c for c in df.columns if c not in fields])
+    aggs = [F.min(whole).alias("_first"), F.max(whole).alias("_last"), F.count(F.lit(1)).alias("_n")]
+    if next_match is not None:
+        aggs.append(F.min(F.when(next_match, whole)).alias("_first_match"))
+    summary = b.groupBy(key, _BUCKET).agg(*aggs)
     w2 = Window.partitionBy(key).orderBy(_BUCKET)
     ctx_cols = []
     if prev:
-        ctx_cols.append(F.lag("_last").over(w2).alias("_ctx_prev"))
+        ctx_cols.append(F.lag(F.struct(*[F.col("_last")[f].alias(f) for f in fields])).over(w2).alias("_ctx_prev"))
     if nxt:
-        ctx_cols.append(F.lead("_first").over(w2).alias("_ctx_next"))
+        ctx_cols.append(F.lead(F.struct(*[F.col("_first")[f].alias(f) for f in fields])).over(w2).alias("_ctx_next"))
     if ordinal:
         ctx_cols.append((F.sum("_n").over(w2) - F.col("_n")).alias("_ctx_before"))
-    context = summary.select(key, _BUCKET, *ctx_cols)
+    if next_match is not None:
+        w2_rev = (Window.partitionBy(key).orderBy(F.col(_BUCKET).desc())
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        first_match = F.when(F.col("_first_match").isNotNull(),
+                             F.struct(*[F.col("_first_match")[f].alias(f) for f in fields]))
+        ctx_cols.append(F.last(first_match, ignorenulls=True).over(w2_rev).alias("_ctx_match"))
+    context = summary.select(F.col(key).alias("_ck"), F.col(_BUCKET).alias("_cb"), *ctx_cols)
 
-    joined = local.join(context, [key, _BUCKET], "left")
+    cond = local[key].eqNullSafe(context["_ck"]) & local[_BUCKET].eqNullSafe(context["_cb"])
+    joined = local.join(context, cond, "left")
     out = []
     if prev:
         out.append(F.coalesce("_in_prev", "_ctx_prev").alias("prev"))
@@ -63,4 +89,6 @@ def with_neighbors(df: DataFrame, key: str, order: list[str], carry: list[str],
         out.append(F.coalesce("_in_next", "_ctx_next").alias("next"))
     if ordinal:
         out.append((F.col("_in_pos") + F.col("_ctx_before")).alias("ordinal"))
-    return joined.select(*df.columns, *out)
+    if next_match is not None:
+        out.append(F.coalesce("_in_match", "_ctx_match").alias("next_match"))
+    return joined.select(*[local[c] for c in df.columns], *out)

@@ -29,7 +29,7 @@ class Pipeline:
         return passback.passback_decide(self.valid_swipes())
 
     def stays(self) -> DataFrame:
-        return passback.stay_pairing(self.decisions())
+        return passback.decide_and_pair(self.valid_swipes())[1]
 
     def daily(self, offset_us: int = 0) -> DataFrame:
         return attendance.daily_attendance(self.stays(), offset_us)

@@ -50,6 +50,11 @@ def table_sink(df: DataFrame, location: str, mode: str = "errorifexists",
             writer = writer.option(key, value)
         writer.save()
         return
+    if partition_by:
+        # Rebalance on the partition columns: adaptive execution merges small
+        # partitions and splits a skewed one, so each folder gets a few
+        # well-sized files instead of one file per task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
