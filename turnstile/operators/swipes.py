@@ -39,10 +39,12 @@ def swipe_dedup(swipes: DataFrame) -> DataFrame:
 
     An aggregate, not a window, so each task collapses its own copies before
     the shuffle: an event redelivered a billion times still moves one row per
-    map task. Ties on ``received_at`` resolve on the other columns, so the
-    result does not depend on input order.
+    map task. Ties on ``received_at`` resolve on the other columns, a copy
+    with a door preferred to one without, so the result does not depend on
+    input order.
     """
-    first = F.min(F.struct("received_at", "employee_id", "ts", "direction", "door_id")).alias("f")
+    first = F.min(F.struct("received_at", "employee_id", "ts", "direction",
+                           F.col("door_id").isNull().alias("no_door"), "door_id")).alias("f")
     return (swipes.groupBy("event_id").agg(first)
             .select("event_id", "f.employee_id", "f.ts", "f.direction", "f.door_id", "f.received_at"))
 
