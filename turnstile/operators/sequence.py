@@ -39,9 +39,12 @@ def with_neighbors(df: DataFrame, key: str, order: list[str], carry: list[str],
     fields = list(dict.fromkeys(order + carry))
     packed = F.struct(*fields)
     # One explicit exchange feeds both the window and the per-bucket summary,
-    # so the input is shuffled (and computed) once; the null-safe join below
-    # keeps the optimiser from pushing extra filters into just one branch.
-    b = (df.withColumn(_BUCKET, F.floor(micros(time_col) / F.lit(bucket_us)))
+    # so the input is shuffled (and computed) once. Rows without a key or time
+    # have no history and are dropped first; filtering here, below the
+    # exchange, keeps both branches identical so the exchange is reused, and
+    # the join below then needs no further shuffle of the large side.
+    b = (df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+         .withColumn(_BUCKET, F.floor(micros(time_col) / F.lit(bucket_us)))
          .repartition(key, _BUCKET))
     w = Window.partitionBy(key, _BUCKET).orderBy(*order)
     cols = []
@@ -78,10 +81,8 @@ def with_neighbors(df: DataFrame, key: str, order: list[str], carry: list[str],
         first_match = F.when(F.col("_first_match").isNotNull(),
                              F.struct(*[F.col("_first_match")[f].alias(f) for f in fields]))
         ctx_cols.append(F.last(first_match, ignorenulls=True).over(w2_rev).alias("_ctx_match"))
-    context = summary.select(F.col(key).alias("_ck"), F.col(_BUCKET).alias("_cb"), *ctx_cols)
-
-    cond = local[key].eqNullSafe(context["_ck"]) & local[_BUCKET].eqNullSafe(context["_cb"])
-    joined = local.join(context, cond, "left")
+    context = summary.select(key, _BUCKET, *ctx_cols)
+    joined = local.join(context, [key, _BUCKET], "left")
     out = []
     if prev:
         out.append(F.coalesce("_in_prev", "_ctx_prev").alias("prev"))
@@ -91,4 +92,4 @@ def with_neighbors(df: DataFrame, key: str, order: list[str], carry: list[str],
         out.append((F.col("_in_pos") + F.col("_ctx_before")).alias("ordinal"))
     if next_match is not None:
         out.append(F.coalesce("_in_match", "_ctx_match").alias("next_match"))
-    return joined.select(*[local[c] for c in df.columns], *out)
+    return joined.select(*df.columns, *out)

@@ -49,13 +49,15 @@ def long_stays(spark: SparkSession, folder: str, hours: int = 16) -> DataFrame:
 
 def presence_snapshot(spark: SparkSession, folder: str, at: str = "2026-03-18 04:00") -> DataFrame:
     """Who is inside at ``at`` (UTC), since when and through which door."""
-    return passback.presence_snapshot(Pipeline(spark, folder).decisions(), utc_instant(at))
+    t = utc_instant(at)
+    return passback.presence_snapshot(Pipeline(spark, folder).decisions(upto=t), t)
 
 
 def emergency_roll_call(spark: SparkSession, folder: str, at: str = "2026-03-18 04:00") -> DataFrame:
     """Evacuation list: everyone inside at ``at`` with the building they entered and their username."""
     p = Pipeline(spark, folder)
-    inside = passback.presence_snapshot(p.decisions(), utc_instant(at))
+    t = utc_instant(at)
+    inside = passback.presence_snapshot(p.decisions(upto=t), t)
     doors = bounded_broadcast(p.tables.doors.select(F.col("door_id").alias("entry_door_id"), "building"))
     users = p.tables.auth_users.select(F.col("id").alias("employee_id"), "username")
     return (inside.join(doors, "entry_door_id", "left").join(users, "employee_id", "left")
@@ -66,13 +68,15 @@ def audit_trail(spark: SparkSession, folder: str, start: str = "2026-03-09 00:00
                 end: str = "2026-03-16 00:00") -> DataFrame:
     """Ordered movements of every badge holder in ``[start, end)`` with history position,
     previous door and gap since the previous swipe."""
-    return passback.audit_trail(Pipeline(spark, folder).decisions(), utc_instant(start), utc_instant(end))
+    e = utc_instant(end)
+    return passback.audit_trail(Pipeline(spark, folder).decisions(before=e), utc_instant(start), e)
 
 
 def audit_summary(spark: SparkSession, folder: str, start: str = "2026-03-09 00:00",
                   end: str = "2026-03-16 00:00") -> DataFrame:
     """Per person: entries, exits, denials and orphan exits in ``[start, end)``."""
-    return passback.audit_summary(Pipeline(spark, folder).decisions(), utc_instant(start), utc_instant(end))
+    e = utc_instant(end)
+    return passback.audit_summary(Pipeline(spark, folder).decisions(before=e), utc_instant(start), e)
 
 
 def passback_offenders(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -121,7 +121,8 @@ def manager_scoped_audit(spark: SparkSession, folder: str, viewer_id: int | None
         people = pairs.join(_root_manager(teams), pairs.manager_id == F.col("viewer_id")).select("employee_id")
     else:
         people = pairs.where(F.col("manager_id") == viewer_id).select("employee_id")
-    return passback.audit_trail(p.decisions(), utc_instant(start), utc_instant(end), employees=people)
+    e = utc_instant(end)
+    return passback.audit_trail(p.decisions(before=e), utc_instant(start), e, employees=people)
 
 
 def team_subtree_headcount(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +148,8 @@ def team_presence_snapshot(spark: SparkSession, folder: str, at: str = "2026-03-
     p = Pipeline(spark, folder)
     closure = p.closure()
     members = p.tables.team_members
-    inside = passback.presence_snapshot(p.decisions(), utc_instant(at)).select("employee_id")
+    t = utc_instant(at)
+    inside = passback.presence_snapshot(p.decisions(upto=t), t).select("employee_id")
     per_team = (hierarchy.assigned(members).join(inside, "employee_id", "left_semi")
                 .groupBy("team_id").agg(F.count(F.lit(1)).alias("inside")))
     rolled = hierarchy.subtree_rollup(per_team, closure, ["inside"], [])

@@ -9,6 +9,7 @@ filtered by time, because a decision depends on the previous swipe, however old.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile.operators import attendance, hierarchy, passback, swipes
 from turnstile.session import prepare
@@ -25,8 +26,18 @@ class Pipeline:
     def valid_swipes(self) -> DataFrame:
         return swipes.swipe_normalize(self.tables.badge_events)
 
-    def decisions(self) -> DataFrame:
-        return passback.passback_decide(self.valid_swipes())
+    def decisions(self, before=None, upto=None) -> DataFrame:
+        """Decisions, optionally only for swipes with ts < ``before`` or ts <= ``upto``.
+
+        A decision depends only on earlier swipes, so later ones are dropped
+        before deciding rather than after: the sequence pass reads less.
+        """
+        v = self.valid_swipes()
+        if before is not None:
+            v = v.where(F.col("ts") < before)
+        if upto is not None:
+            v = v.where(F.col("ts") <= upto)
+        return passback.passback_decide(v)
 
     def stays(self) -> DataFrame:
         return passback.decide_and_pair(self.valid_swipes())[1]
