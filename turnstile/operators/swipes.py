@@ -51,7 +51,11 @@ def swipe_dedup(swipes: DataFrame) -> DataFrame:
 
 def swipe_normalize(raw: DataFrame) -> DataFrame:
     """Valid swipes, one per event, with ``direction`` upper-case IN or OUT."""
-    valid = (swipe_validate(raw).where(F.col("reject_reason").isNull())
+    # The plain null tests are implied by a NULL reject reason; stated
+    # separately they reach the Parquet scan as pushed filters.
+    present = (F.col("event_id").isNotNull() & F.col("employee_id").isNotNull() & F.col("ts").isNotNull()
+               & F.col("direction").isNotNull())
+    valid = (swipe_validate(raw).where(present & F.col("reject_reason").isNull())
              .select("event_id", "employee_id", "ts", F.col("direction_norm").alias("direction"),
                      "door_id", "received_at"))
     return swipe_dedup(valid)
