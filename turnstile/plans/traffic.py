@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from turnstile.functions.joins import bounded_broadcast
 from turnstile.functions.time import instant_micros
