@@ -161,8 +161,9 @@ def incremental_ledger_update(spark: SparkSession, folder: str, cutoff: str = "2
     """
     p = Pipeline(spark, folder)
     c = utc_instant(cutoff)
-    v = p.valid_swipes()
-    path = f"{run_dir(spark, 'incremental_ledger')}/ledger"
+    base = run_dir(spark, "incremental_ledger")
+    v = p.stored_valid_swipes(f"{base}/swipes")
+    path = f"{base}/ledger"
     ledger = write_snapshot(passback.passback_decide(v.where(F.col("ts") < c)), path)
     new = passback.decide_after(ledger, v.where(F.col("ts") >= c))
     new.select(*passback.DECISION_COLUMNS).write.mode("append").parquet(path)
@@ -179,8 +180,8 @@ def outage_backlog_merge(spark: SparkSession, folder: str, cutoff: str = "2026-0
     """
     p = Pipeline(spark, folder)
     c = utc_instant(cutoff)
-    v = p.valid_swipes()
-    base = f"{run_dir(spark, 'outage_backlog_merge')}"
+    base = run_dir(spark, "outage_backlog_merge")
+    v = p.stored_valid_swipes(f"{base}/swipes")
     ledger = write_snapshot(passback.passback_decide(v.where(F.col("received_at") < c)), f"{base}/ledger")
     backlog = v.where((F.col("received_at") >= c) & (F.col("ts") < c))
     merged = passback.backlog_reconcile(ledger, backlog)

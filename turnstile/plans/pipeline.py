@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import attendance, hierarchy, passback, swipes
 from turnstile.session import prepare
-from turnstile.sources import Tables
+from turnstile.sources import Tables, write_snapshot
 
 
 class Pipeline:
@@ -22,10 +22,21 @@ class Pipeline:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare(spark)
         self.tables = Tables(spark, folder)
+        self._stored = None
 
     def valid_swipes(self) -> DataFrame:
         return swipes.swipe_normalize(self.tables.badge_events)
 
+    def stored_valid_swipes(self, location: str) -> DataFrame:
+        """Write the clean swipe table to ``location`` once and read it back.
+
+        For jobs that use the clean swipes more than once: every use then
+        scans the stored table instead of repeating the de-duplication.
+        """
+        if self._stored is None:
+            self._stored = write_snapshot(self.valid_swipes(), location)
+        return self._stored
+
     def decisions(self, before=None, upto=None) -> DataFrame:
         """Decisions, optionally only for swipes with ts < ``before`` or ts <= ``upto``.
 
