@@ -16,6 +16,7 @@ def con(sf):
 @pytest.mark.parametrize("job,sql", [
     (A.presence_snapshot, A.PRESENCE_SNAPSHOT_SQL),
     (A.emergency_roll_call, A.EMERGENCY_ROLL_CALL_SQL),
+    (A.building_occupancy, A.BUILDING_OCCUPANCY_SQL),
     (A.audit_trail, A.AUDIT_TRAIL_SQL),
     (A.audit_summary, A.AUDIT_SUMMARY_SQL),
     (A.passback_offenders, A.PASSBACK_OFFENDERS_SQL),

@@ -64,6 +64,25 @@ def emergency_roll_call(spark: SparkSession, folder: str, at: str = "2026-03-18
             .select("employee_id", "username", "inside_since", "entry_door_id", "building"))
 
 
+def building_occupancy(spark: SparkSession, folder: str, at: str = "2026-03-18 04:00") -> DataFrame:
+    """People inside at ``at`` per building they entered, for evacuation marshals.
+
+    Built on the presence snapshot; people whose entry door is missing or not
+    in the door table are counted under a NULL building, so the counts add up
+    to everyone inside. ``inactive`` counts those whose account is inactive or
+    unknown, who may lack a valid badge at the muster point.
+    """
+    p = Pipeline(spark, folder)
+    t = utc_instant(at)
+    inside = passback.presence_snapshot(p.decisions(upto=t), t)
+    doors = bounded_broadcast(p.tables.doors.select(F.col("door_id").alias("entry_door_id"), "building"))
+    users = bounded_broadcast(p.tables.auth_users.select(F.col("id").alias("employee_id"), "is_active"))
+    return (inside.join(doors, "entry_door_id", "left").join(users, "employee_id", "left")
+            .groupBy("building")
+            .agg(F.count(F.lit(1)).alias("inside"),
+                 F.count_if(~F.coalesce(F.col("is_active"), F.lit(False))).alias("inactive")))
+
+
 def audit_trail(spark: SparkSession, folder: str, start: str = "2026-03-09 00:00",
                 end: str = "2026-03-16 00:00") -> DataFrame:
     """Ordered movements of every badge holder in ``[start, end)`` with history position,
@@ -220,6 +239,11 @@ PRESENCE_SNAPSHOT_SQL = stages_sql(
 EMERGENCY_ROLL_CALL_SQL = stages_sql("""
 SELECT o.employee_id, u.username, make_timestamp(epoch_us(o.ts)) AS inside_since, o.door_id AS entry_door_id, d.building
 FROM open_at o LEFT JOIN doors d ON d.door_id = o.door_id LEFT JOIN auth_users u ON u.id = o.employee_id""", _OPEN_AT_CTE)
+BUILDING_OCCUPANCY_SQL = stages_sql("""
+SELECT d.building, CAST(count(*) AS BIGINT) AS inside,
+       CAST(count(*) FILTER (WHERE NOT coalesce(u.is_active, false)) AS BIGINT) AS inactive
+FROM open_at o LEFT JOIN doors d ON d.door_id = o.door_id LEFT JOIN auth_users u ON u.id = o.employee_id
+GROUP BY d.building""", _OPEN_AT_CTE)
 _TRAIL_CTE = """
 trail AS (
   SELECT *, CAST(row_number() OVER w AS BIGINT) AS seq, lag(door_id) OVER w AS prev_door_id,
