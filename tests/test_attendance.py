@@ -18,6 +18,7 @@ def con(sf):
     (T.daily_attendance_site_time, T.DAILY_SITE_TIME_SQL),
     (T.employee_monthly_hours, T.EMPLOYEE_MONTHLY_HOURS_SQL),
     (T.consecutive_workdays, T.CONSECUTIVE_WORKDAYS_SQL),
+    (T.weekly_overtime, T.WEEKLY_OVERTIME_SQL),
     (T.absence_report, T.ABSENCE_REPORT_SQL),
     (T.manager_scope_pairs, T.MANAGER_SCOPE_PAIRS_SQL),
     (T.manager_dashboard_report, T.MANAGER_DASHBOARD_SQL),

@@ -14,6 +14,7 @@ CASES = [
     (A.stay_pairing, P.STAYS_SQL), (T.attendance_daily_build, P.DAILY_ATTENDANCE_SQL),
     (T.team_closure, P.TEAM_CLOSURE_SQL), (T.team_attendance_report, P.TEAM_ATTENDANCE_REPORT_SQL),
     (A.presence_snapshot, A.PRESENCE_SNAPSHOT_SQL), (A.emergency_roll_call, A.EMERGENCY_ROLL_CALL_SQL),
+    (A.building_occupancy, A.BUILDING_OCCUPANCY_SQL), (T.weekly_overtime, T.WEEKLY_OVERTIME_SQL),
     (A.audit_trail, A.AUDIT_TRAIL_SQL), (A.audit_summary, A.AUDIT_SUMMARY_SQL),
     (A.passback_offenders, A.PASSBACK_OFFENDERS_SQL), (A.orphan_exits_by_door, A.ORPHAN_EXITS_BY_DOOR_SQL),
     (A.inactive_account_swipes, A.INACTIVE_ACCOUNT_SWIPES_SQL), (A.swipe_reject_summary, A.SWIPE_REJECT_SUMMARY_SQL),

@@ -51,6 +51,21 @@ def monthly_hours(daily: DataFrame) -> DataFrame:
                  F.sum("onsite_us").cast("bigint").alias("onsite_us")))
 
 
+def weekly_hours(daily: DataFrame, limit_hours: float | None = None) -> DataFrame:
+    """Days present and time on site per employee and week (weeks start on Monday).
+
+    With ``limit_hours`` only the weeks above that many hours are kept, for
+    working-time compliance.
+    """
+    # The first Monday after the date a week earlier is the Monday on or before it.
+    week_start = F.next_day(F.date_sub("work_date", 7), "Mon")
+    out = (daily.groupBy("employee_id", week_start.alias("week_start"))
+           .agg(F.count(F.lit(1)).alias("days_present"), F.sum("onsite_us").cast("bigint").alias("onsite_us")))
+    if limit_hours is not None:
+        out = out.where(F.col("onsite_us") > F.lit(int(limit_hours * 3_600_000_000)))
+    return out
+
+
 def longest_streak(daily: DataFrame) -> DataFrame:
     """Each employee's longest run of consecutive dates with a daily row.
 

@@ -39,6 +39,11 @@ def employee_monthly_hours(spark: SparkSession, folder: str) -> DataFrame:
     return attendance.monthly_hours(Pipeline(spark, folder).daily())
 
 
+def weekly_overtime(spark: SparkSession, folder: str, limit_hours: float = 48.0) -> DataFrame:
+    """Employee weeks (Monday to Sunday, UTC days) with more than ``limit_hours`` on site."""
+    return attendance.weekly_hours(Pipeline(spark, folder).daily(), limit_hours)
+
+
 def consecutive_workdays(spark: SparkSession, folder: str) -> DataFrame:
     """Each employee's longest run of consecutive days on site."""
     return attendance.longest_streak(Pipeline(spark, folder).daily())
@@ -194,6 +199,10 @@ EMPLOYEE_MONTHLY_HOURS_SQL = stages_sql("""
 SELECT employee_id, CAST(date_trunc('month', work_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS days_present,
        CAST(sum(onsite_us) AS BIGINT) AS onsite_us
 FROM daily GROUP BY ALL""")
+WEEKLY_OVERTIME_SQL = stages_sql("""
+SELECT employee_id, CAST(date_trunc('week', work_date) AS DATE) AS week_start, CAST(count(*) AS BIGINT) AS days_present,
+       CAST(sum(onsite_us) AS BIGINT) AS onsite_us
+FROM daily GROUP BY ALL HAVING sum(onsite_us) > 48 * CAST(3600000000 AS BIGINT)""")
 CONSECUTIVE_WORKDAYS_SQL = stages_sql("""
 SELECT employee_id, CAST(arg_max(n, (n, -epoch(s))) AS INTEGER) AS longest_run, arg_max(s, (n, -epoch(s))) AS run_start
 FROM (SELECT employee_id, count(*) AS n, min(work_date) AS s
