@@ -161,13 +161,15 @@ def hourly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     delta = ((F.col("direction") == "IN").cast("int")
              - F.coalesce(F.col("prev.direction") == "IN", F.lit(False)).cast("int"))
     hour = F.lit(MICROS_PER_HOUR)
-    # A swipe at ts first counts at the earliest hour start at or after ts.
-    per_hour = (ctx.select((-F.floor(-micros("ts") / hour)).alias("h"), delta.alias("d"))
-                .groupBy("h").agg(F.sum("d").alias("d")))
-    span = v.agg(F.floor(F.min(micros("ts")) / hour).alias("lo"), F.floor(F.max(micros("ts")) / hour).alias("hi"))
+    # A swipe at ts first counts at the earliest hour start at or after ts;
+    # the span runs from the hour holding the first swipe to the one holding the last.
+    per_hour = (ctx.select((-F.floor(-micros("ts") / hour)).alias("h"), F.floor(micros("ts") / hour).alias("hf"),
+                           delta.alias("d"))
+                .groupBy("h").agg(F.sum("d").alias("d"), F.min("hf").alias("lo"), F.max("hf").alias("hi")))
+    span = per_hour.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     hours = span.select(F.explode(F.sequence("lo", "hi")).alias("h"))
     w = Window.orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (hours.join(per_hour, "h", "left")
+    return (hours.join(per_hour.select("h", "d"), "h", "left")
             .select("h", F.sum(F.coalesce("d", F.lit(0))).over(w).cast("bigint").alias("inside"))
             .select(F.timestamp_micros(F.col("h") * hour).alias("hour_start"), "inside"))
 
