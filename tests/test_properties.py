@@ -83,3 +83,18 @@ def test_results_do_not_depend_on_partitioning(spark):
         results.append(sorted(tuple(r) for r in d.collect()))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(history)
+def test_hot_badges_split_into_minute_buckets_give_same_result(spark, items):
+    """With a tiny hot threshold every busy badge is cut into minute buckets; nothing changes."""
+    rows = _rows(items)
+    df = spark.createDataFrame(rows, SCHEMA)
+    want_reasons, want_stays = machine(rows)
+    decided = passback.passback_decide(df, hot_rows=2)
+    assert {r.event_id: r.reason for r in decided.collect()} == want_reasons
+    _, stays = passback.decide_and_pair(df, hot_rows=2)
+    got = sorted(((r.employee_id, r.entry_event_id, r.entry_ts, r.exit_event_id, r.exit_ts)
+                  for r in stays.collect()), key=repr)
+    assert got == want_stays

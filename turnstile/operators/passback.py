@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.time import diff_micros
-from turnstile.operators.sequence import with_neighbors
+from turnstile.operators.sequence import HOT_ROWS_PER_DAY, with_neighbors
 
 ORDER = ["ts", "event_id"]
 DECISION_COLUMNS = ["event_id", "employee_id", "ts", "direction", "door_id", "granted", "reason"]
@@ -27,14 +27,14 @@ def _decide(direction: Column, prev_direction: Column):
     return ~denied, reason
 
 
-def passback_decide(swipes: DataFrame) -> DataFrame:
+def passback_decide(swipes: DataFrame, hot_rows: int | None = HOT_ROWS_PER_DAY) -> DataFrame:
     """Add ``granted`` and ``reason`` (ok, passback or orphan_exit) to valid swipes.
 
     An IN after an IN is denied (passback); an OUT is always granted, as
     orphan_exit when the person was already outside.
     """
     ctx = with_neighbors(swipes.select("event_id", "employee_id", "ts", "direction", "door_id"),
-                         "employee_id", ORDER, ["direction"], prev=True)
+                         "employee_id", ORDER, ["direction"], prev=True, hot_rows=hot_rows)
     granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
     return ctx.select("event_id", "employee_id", "ts", "direction", "door_id",
                       granted.alias("granted"), reason.alias("reason"))
@@ -52,18 +52,19 @@ def _stays_from(ctx: DataFrame) -> DataFrame:
         diff_micros(exit_ts, F.col("ts")).alias("duration_us"))
 
 
-def stay_pairing(decisions: DataFrame) -> DataFrame:
+def stay_pairing(decisions: DataFrame, hot_rows: int | None = HOT_ROWS_PER_DAY) -> DataFrame:
     """One row per stay: each IN with reason ok and the first OUT after it.
 
     Denied INs in between neither end nor restart a stay. A last IN with no
     later OUT is an open stay (NULL exit and duration).
     """
     ctx = with_neighbors(decisions.select("event_id", "employee_id", "ts", "direction", "reason"),
-                         "employee_id", ORDER, [], prev=False, next_match=F.col("direction") == "OUT")
+                         "employee_id", ORDER, [], prev=False, next_match=F.col("direction") == "OUT",
+                         hot_rows=hot_rows)
     return _stays_from(ctx)
 
 
-def decide_and_pair(swipes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decide_and_pair(swipes: DataFrame, hot_rows: int | None = HOT_ROWS_PER_DAY) -> tuple[DataFrame, DataFrame]:
     """Decisions and stays from one pass over each person's ordered swipes.
 
     The previous swipe gives the decision and the first later OUT ends the
@@ -72,7 +73,7 @@ def decide_and_pair(swipes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     ctx = with_neighbors(swipes.select("event_id", "employee_id", "ts", "direction", "door_id"),
                          "employee_id", ORDER, ["direction"], prev=True,
-                         next_match=F.col("direction") == "OUT")
+                         next_match=F.col("direction") == "OUT", hot_rows=hot_rows)
     granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
     decided = ctx.select(*DECISION_COLUMNS[:5], granted.alias("granted"), reason.alias("reason"), "next_match")
     return decided.drop("next_match"), _stays_from(decided)
