@@ -129,8 +129,12 @@ def cutoffs(sketch: DataFrame) -> DataFrame:
 
 def judge(measured: DataFrame) -> DataFrame:
     """Add ``_base_failed`` and ``_kept``. Documents of a null language or source form
-    groups of their own. ``measured`` is read twice and should be a stored table."""
-    limits = cutoffs(sketches(measured))
+    groups of their own. ``measured`` is read twice and should be a stored table.
+
+    The cutoffs are stored first: Spark then knows their size and ships them to the
+    texts where they are few, instead of moving every text.
+    """
+    limits = stored(cutoffs(sketches(measured)), "quality_cutoffs")
     same = measured["lang"].eqNullSafe(limits["_lang"]) & measured["source"].eqNullSafe(limits["_source"])
     fits = F.lit(True)
     for name in RATIOS:
