@@ -161,12 +161,13 @@ def near_duplicate_groups(docs: DataFrame, words_in_shingle: int = SHINGLE_WORDS
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of every near-duplicate group, with all its columns.
 
-    Documents with a null id stay, as no other row can stand for them by its id.
+    Documents with a null id stay, as no other row can stand for them by its id. The join
+    takes the ids that go, which are far fewer than those that stay.
     """
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    kept = stored(kept, "simhash_kept")
-    n, ids = kept.agg(F.count("*"), F.count_distinct("_kept")).first()
-    left = docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    groups = stored(near_duplicate_groups(docs).select("doc_id", "component_id"), "simhash_groups")
+    gone = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct(), "simhash_gone")
+    left = docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    n, ids = groups.where("doc_id = component_id").agg(F.count("*"), F.count_distinct("doc_id")).first()
     if n > ids:  # repeated rows
-        left = left.dropDuplicates(["doc_id"])
-    return left.unionByName(docs.where(F.col("doc_id").isNull()))
+        left = left.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(left.where("doc_id is null"))
+    return left
