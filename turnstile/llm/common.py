@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from turnstile.session import run_dir
 from turnstile.sources.tables import write_snapshot
 
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 10_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
