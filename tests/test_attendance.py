@@ -119,3 +119,30 @@ def test_backlog_golden(spark):
     assert merged[2] == ("ok", "passback")
     assert merged[11] == ("ok", None)
     assert all(v[0] == v[1] for k, v in merged.items() if k not in (2, 11))
+
+
+TEAMS = "team_id long, parent_team_id long, manager_id long, team_name string"
+
+
+def test_closure_of_deep_and_large_trees(spark):
+    from turnstile.operators import hierarchy
+    chain = spark.range(130).selectExpr("id team_id", "nullif(id - 1, -1) parent_team_id", "id manager_id", "'t' team_name")
+    pairs = hierarchy.team_closure(chain)
+    assert pairs.count() == 130 * 131 // 2
+    assert pairs.where("ancestor_id + depth <> descendant_id").isEmpty()
+    n = 200_000
+    tree = spark.range(n).selectExpr("id team_id", "if(id = 0, null, (id - 1) div 20) parent_team_id", "id manager_id", "'t' team_name")
+    depth, size, total, left = 0, 1, 0, n
+    while left:
+        here = min(size, left)
+        total, left, depth, size = total + here * (depth + 1), left - here, depth + 1, size * 20
+    assert total > 700_000 and hierarchy.team_closure(tree).count() == total
+
+
+def test_long_cycle_is_reported(spark):
+    from turnstile.operators import hierarchy
+    ring = spark.range(150).selectExpr("id team_id", "(id + 1) % 150 parent_team_id", "id manager_id", "'t' team_name")
+    with pytest.raises(hierarchy.TeamTreeError):
+        hierarchy.team_closure(ring)
+    assert {r.problem for r in hierarchy.tree_problems(ring).collect()} == {"cycle"}
+    assert hierarchy.tree_problems(ring).count() == 150

@@ -18,7 +18,7 @@ def reference_parse(body: bytes):
     """What the endpoint's Python code makes of one body."""
     try:
         text = body.decode("utf-8")
-        value = json.loads(text, parse_constant=_reject_constant)
+        value = json.loads(text, parse_constant=_reject_constant, parse_float=str, parse_int=str)
     except (UnicodeDecodeError, ValueError):
         return None, None, "invalid_json"
     if not isinstance(value, dict):
@@ -93,3 +93,13 @@ def test_golden(spark, body, ok, status):
     r = login_outcome(login_parse(attempts), accounts).collect()[0]
     assert r.status == status
     assert "body" not in login_outcome(login_parse(attempts), accounts).columns
+
+
+@pytest.mark.parametrize("number", ["1.0", "1.50", "1e5", "-0", "123456789012345678901234567890123456789012", "7"])
+def test_numbers_keep_their_text(spark, number):
+    """Ids sent as numbers read as they were written, whatever else the made-up body holds."""
+    body = f'{{"a-1":[2,"3\\"4"],"employeeId":9,"employeeId":{number},"password":{number}}}'
+    attempts = spark.createDataFrame([(1, None, bytearray(body.encode()), True)],
+                                     "attempt_id long, ts timestamp, body binary, password_ok boolean")
+    r = login_parse(attempts).first()
+    assert (r.employee_id, r.has_password, r.parse_error) == (number, True, None)

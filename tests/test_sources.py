@@ -38,3 +38,38 @@ def test_sink_then_source(spark, tmp_path):
     table_sink(df, str(tmp_path / "groups"), mode="overwrite")
     back = table_source(spark, str(tmp_path / "groups"), schemas.AUTH_GROUPS)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_seed_from_a_folder_of_manifests(spark, tmp_path):
+    """Manifest files on disk become groups, each name created once."""
+    from turnstile.operators.provisioning import group_insert_missing
+    from turnstile.sources.manifests import seed_source
+    # Made-up manifests.
+    (tmp_path / "a.json").write_text('{"groups": ["Admin", "Night shift"]}')
+    (tmp_path / "b.json").write_text('{"groups": ["Night shift", "Guests"]}')
+    names = seed_source(spark, str(tmp_path)).selectExpr("file_name", "posexplode(from_json(content, 'groups array<string>').groups) as (position, name)")
+    groups = spark.createDataFrame([(4, "Admin")], "id long, name string")
+    labelled, table = group_insert_missing(groups, names, ["file_name", "position"])
+    assert sorted((r.name, r.state) for r in labelled.collect()) == [
+        ("Admin", "exists"), ("Guests", "created"), ("Night shift", "created"), ("Night shift", "exists")]
+    assert {(r.id, r.name) for r in table.collect()} == {(4, "Admin"), (5, "Night shift"), (6, "Guests")}
+
+
+def test_ranks_over_several_ranges(spark):
+    from turnstile.functions.ranks import with_rank
+    from pyspark.sql import functions as F
+    names = spark.range(5000).select(F.sha2(F.col("id").cast("string"), 256).alias("name")).repartition(7)
+    ranked = with_rank(names, F.col("name").cast("binary"), "n").orderBy("n").collect()
+    assert [r.n for r in ranked] == list(range(1, 5001))
+    assert [r.name for r in ranked] == sorted(r.name for r in ranked)
+
+
+def test_dimension_joins_agree(spark):
+    """A side that is too large in rows or bytes is shuffled, with the same rows as a result."""
+    from turnstile.functions import joins
+    dim = spark.range(50).selectExpr("id k", "repeat('x', 10) v", "array(id) a")
+    fact = spark.range(200).selectExpr("id % 60 k")
+    small, large = (joins.join_dim(fact, dim, "k", max_rows=n) for n in (50, 49))
+    assert sorted(small.collect()) == sorted(large.collect())
+    hinted = [d._jdf.queryExecution().analyzed().toString() for d in (small, large)]
+    assert "strategy=broadcast" in hinted[0] and "strategy=broadcast" not in hinted[1]

@@ -59,7 +59,20 @@ def test_forecast_beats_flat_baseline_on_held_out_week(spark, sf):
     actual = {r.window_start: r.total for r in T.traffic_windows(spark, sf).collect()
               if dt.datetime(2026, 3, 30) <= r.window_start < dt.datetime(2026, 4, 6)}
     slots = [dt.datetime(2026, 3, 30) + dt.timedelta(minutes=15 * i) for i in range(7 * 96)]
-    flat = sum(fc.values()) / len(slots)
+    total = sum(actual.values())
+    assert abs(sum(fc.values()) - total) < 0.05 * total
+    history = [r for r in T.traffic_windows(spark, sf).collect() if r.window_start < dt.datetime(2026, 3, 30)]
+    span = max(r.window_start for r in history) - min(r.window_start for r in history)
+    flat = sum(r.total for r in history) / (span / dt.timedelta(minutes=15) + 1)
     err_model = sum(abs(fc.get(s, 0.0) - actual.get(s, 0)) for s in slots)
     err_flat = sum(abs(flat - actual.get(s, 0)) for s in slots)
     assert err_model < 0.8 * err_flat
+
+
+def test_forecast_follows_the_history(spark, sf):
+    """The seven days start right after the last swipe; without swipes nothing is forecast."""
+    last = max(r.window_start for r in T.traffic_windows(spark, sf).collect())
+    starts = [r.window_start for r in T.traffic_forecast(spark, sf).collect()]
+    assert last < min(starts) and max(starts) <= last + dt.timedelta(days=7) and len(starts) == len(set(starts))
+    from turnstile.operators.traffic import traffic_forecast
+    assert traffic_forecast(spark.createDataFrame([], "ts timestamp, direction string")).count() == 0

@@ -19,31 +19,30 @@ class TeamTreeError(ValueError):
     """The team table is not a forest: repeated team, unknown parent or a cycle."""
 
 
-_CLOSURE_SQL = """
-WITH RECURSIVE walk(ancestor_id, descendant_id, depth, path) AS (
-  SELECT team_id, team_id, 0, array(team_id) FROM {teams}
-  UNION ALL
-  SELECT t.parent_team_id, w.descendant_id, w.depth + 1, array_append(w.path, t.parent_team_id)
-  FROM walk w JOIN {teams} t ON t.team_id = w.ancestor_id
-  WHERE t.parent_team_id IS NOT NULL AND NOT array_contains(w.path, t.parent_team_id)
-)
-SELECT ancestor_id, descendant_id, depth FROM walk
-"""
-
-
-def _walk(teams: DataFrame) -> DataFrame:
-    t = teams.select("team_id", "parent_team_id").dropDuplicates(["team_id"])
-    spark = teams.sparkSession
-    return spark.sql(_CLOSURE_SQL, teams=t).select(
-        F.col("ancestor_id").cast("bigint"), F.col("descendant_id").cast("bigint"),
-        F.col("depth").cast("int"))
-
-
-def tree_problems(teams: DataFrame, walk: DataFrame | None = None) -> DataFrame:
-    """``(team_id, problem)`` for every repeated team, unknown parent and team on a cycle.
+def _jumps(teams: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+    """Each team's ancestor 1, 2, 4, ... levels up, one ``(team_id, up_id)`` table per distance.
 
-    ``walk`` is the closure of ``teams`` when already computed.
+    Every table is the one before joined to itself, so a tree of any depth takes
+    as many steps as its depth has binary digits. No path is longer than there are
+    teams unless it goes in circles; the teams on or under a circle are returned
+    second, None if there are none.
     """
+    t = teams.select("team_id", "parent_team_id").dropDuplicates(["team_id"])
+    known = t.select(F.col("team_id").alias("up_id"))
+    step = (t.where(F.col("parent_team_id").isNotNull()).select("team_id", F.col("parent_team_id").alias("up_id"))
+            .join(known, "up_id", "left_semi").select("team_id", "up_id").checkpoint())
+    jumps, distance, n = [], 1, t.count()
+    while not step.isEmpty():
+        if distance >= n:
+            return jumps, step.select("team_id")
+        jumps.append(step)
+        onward = step.select(F.col("team_id").alias("up_id"), F.col("up_id").alias("_top"))
+        step = step.join(onward, "up_id").select("team_id", F.col("_top").alias("up_id")).checkpoint()
+        distance *= 2
+    return jumps, None
+
+
+def _problems(teams: DataFrame, circling: DataFrame | None) -> DataFrame:
     t = teams.select("team_id", "parent_team_id")
     repeated = (t.groupBy("team_id").count().where(F.col("count") > 1)
                 .select("team_id", F.lit("repeated_team").alias("problem")))
@@ -51,35 +50,34 @@ def tree_problems(teams: DataFrame, walk: DataFrame | None = None) -> DataFrame:
     unknown = (t.where(F.col("parent_team_id").isNotNull())
                .join(known, "parent_team_id", "left_anti")
                .select("team_id", F.lit("unknown_parent").alias("problem")))
-    # Following parents from a team either ends at a root or is cut by the
-    # visited-path guard; in the second case the top of the walk still has a
-    # known parent, which means the team sits on or under a cycle.
-    top = ((walk if walk is not None else _walk(teams)).groupBy("descendant_id")
-           .agg(F.max(F.struct("depth", "ancestor_id")).alias("top"))
-           .select(F.col("descendant_id").alias("team_id"), F.col("top.ancestor_id").alias("top_id")))
-    parents = t.dropDuplicates(["team_id"]).select(F.col("team_id").alias("top_id"), F.col("parent_team_id").alias("top_parent"))
-    cyclic = (top.join(parents, "top_id").where(F.col("top_parent").isNotNull())
-              .join(known.withColumnRenamed("parent_team_id", "top_parent"), "top_parent", "left_semi")
-              .select("team_id", F.lit("cycle").alias("problem")))
-    return repeated.unionByName(unknown).unionByName(cyclic)
-
-
-def team_closure(teams: DataFrame, validate: bool = True) -> DataFrame:
+    found = repeated.unionByName(unknown)
+    return found if circling is None else found.unionByName(circling.select("team_id", F.lit("cycle").alias("problem")))
+
+
+def tree_problems(teams: DataFrame) -> DataFrame:
+    """``(team_id, problem)`` for every repeated team, unknown parent and team on or under a cycle."""
+    return _problems(teams, _jumps(teams)[1])
+
+
+def team_closure(teams: DataFrame) -> DataFrame:
     """Every ``(ancestor_id, descendant_id, depth)``, a team being its own ancestor at depth 0.
 
-    With ``validate`` the tree is checked first and ``TeamTreeError`` raised
-    for repeated teams, unknown parents or cycles.
+    The tree may have any depth and size. Repeated teams, unknown parents and
+    cycles raise ``TeamTreeError``.
     """
-    walk = _walk(teams)
-    if validate:
-        # The closure is small (teams times depth); checkpoint it once so the
-        # check and every later use share one evaluation of the recursion.
-        walk = walk.checkpoint(eager=True)
-        bad = tree_problems(teams, walk).limit(20).collect()
-        if bad:
-            detail = ", ".join(f"{r.team_id}:{r.problem}" for r in bad)
-            raise TeamTreeError(f"team table is not a forest ({detail})")
-    return walk
+    jumps, circling = _jumps(teams)
+    bad = _problems(teams, circling).limit(20).collect()
+    if bad:
+        detail = ", ".join(f"{r.team_id}:{r.problem}" for r in bad)
+        raise TeamTreeError(f"team table is not a forest ({detail})")
+    pairs = teams.select(F.col("team_id").cast("bigint").alias("ancestor_id"),
+                         F.col("team_id").cast("bigint").alias("descendant_id"), F.lit(0).alias("depth"))
+    for i, jump in enumerate(jumps):
+        # Pairs up to here span less than 2^i levels; from 2^i levels up, the same pairs go on.
+        above = pairs.join(jump, pairs["descendant_id"] == jump["up_id"]).select(
+            "ancestor_id", F.col("team_id").cast("bigint").alias("descendant_id"), (F.col("depth") + 2**i).alias("depth"))
+        pairs = pairs.unionByName(above).checkpoint()
+    return pairs
 
 
 def team_levels(closure: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.joins import bounded_broadcast
-from turnstile.functions.json import field, json_kind, py_text, strict_json
+from turnstile.functions.json import field_text, json_kind, strict_json
 from turnstile.functions.text import py_strip
 
 
@@ -28,15 +28,15 @@ def login_parse(attempts: DataFrame) -> DataFrame:
     text = F.col("body").cast("string")
     utf8 = F.is_valid_utf8(text)
     v = F.when(utf8, strict_json(text))
-    parsed = attempts.select("attempt_id", "ts", "password_ok", v.alias("_v"))
+    parsed = attempts.select("attempt_id", "ts", "password_ok", text.alias("_text"), v.alias("_v"))
     kind = json_kind(F.col("_v"))
     err = F.when(F.col("_v").isNull(), F.lit("invalid_json")).when(kind != "object", F.lit("not_object"))
-    emp = field(F.col("_v"), "employeeId")
-    pwd = field(F.col("_v"), "password")
+    emp = field_text(F.col("_text"), F.col("_v"), "employeeId")
+    pwd = field_text(F.col("_text"), F.col("_v"), "password")
     return parsed.select(
         "attempt_id", "ts", "password_ok",
-        F.when(err.isNull(), F.coalesce(py_strip(py_text(emp)), F.lit(""))).alias("employee_id"),
-        F.when(err.isNull(), F.coalesce(py_text(pwd) != "", F.lit(False))).alias("has_password"),
+        F.when(err.isNull(), F.coalesce(py_strip(emp), F.lit(""))).alias("employee_id"),
+        F.when(err.isNull(), F.coalesce(pwd != "", F.lit(False))).alias("has_password"),
         err.alias("parse_error"))
 
 

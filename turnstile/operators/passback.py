@@ -97,20 +97,22 @@ def presence_snapshot(decisions: DataFrame, at: Column) -> DataFrame:
                     F.col("entry.door_id").alias("entry_door_id")))
 
 
-def audit_trail(decisions: DataFrame, start: Column, end: Column,
-                employees: DataFrame | None = None) -> DataFrame:
+def audit_trail(swipes: DataFrame, start: Column, end: Column,
+                employees: DataFrame | None = None, hot_rows: int | None = HOT_ROWS_PER_DAY) -> DataFrame:
     """Each selected person's movements in ``[start, end)`` with their position in
     the whole history (``seq``), the previous door and the gap since the previous swipe.
 
-    Positions are computed over the full history before the range filter, so a
-    swipe's values never depend on the range chosen.
+    Positions and decisions both follow from the previous swipe, so one pass over
+    the valid swipes gives them. It covers the full history of the selected people
+    before the range filter, so a swipe's values never depend on the range chosen.
     """
-    src = decisions
+    src = swipes.select("event_id", "employee_id", "ts", "direction", "door_id")
     if employees is not None:
         src = src.join(employees.select("employee_id").distinct(), "employee_id", "left_semi")
-    ctx = with_neighbors(src, "employee_id", ORDER, ["door_id"], prev=True, ordinal=True)
+    ctx = with_neighbors(src, "employee_id", ORDER, ["direction", "door_id"], prev=True, ordinal=True, hot_rows=hot_rows)
+    granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
     return ctx.where((F.col("ts") >= start) & (F.col("ts") < end)).select(
-        *DECISION_COLUMNS,
+        *DECISION_COLUMNS[:5], granted.alias("granted"), reason.alias("reason"),
         F.col("ordinal").cast("bigint").alias("seq"),
         F.col("prev.door_id").alias("prev_door_id"),
         diff_micros(F.col("ts"), F.col("prev.ts")).alias("gap_us"))

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from turnstile.functions.time import MICROS_PER_DAY, micros, utc_date
 
 WEEK_US = 7 * MICROS_PER_DAY
-# 1970-01-05 was a Monday: weeks start on Mondays, 00:00 UTC.
-MONDAY_OFFSET_US = 4 * MICROS_PER_DAY
 
 
 def traffic_windows(swipes: DataFrame, size: str = "15 minutes", slide: str | None = None) -> DataFrame:
     """IN, OUT and total swipes per window (denied swipes included)."""
     w = F.window("ts", size, slide) if slide else F.window("ts", size)
-    return (swipes.groupBy(w.alias("w"))
+    return window_counts(swipes.withColumn("w", w))
+
+
+def window_counts(swipes: DataFrame) -> DataFrame:
+    """Counts per window ``w`` that the swipes already carry."""
+    return (swipes.groupBy("w")
             .agg(F.count_if(F.col("direction") == "IN").alias("ins"),
                  F.count_if(F.col("direction") == "OUT").alias("outs"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -86,45 +89,35 @@ def ingest_lag_quantiles(swipes: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[2].alias("p99_s")))
 
 
-def weekly_profile(swipes: DataFrame, slot_us: int,
-                   horizon_start_us: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Swipe counts per slot of the week, and the span of weeks they cover.
-
-    Returns ``(sums, weeks)``: ``sums`` holds ``(slot, ins, outs)`` summed over
-    all weeks; ``weeks`` is one row with the number of weeks spanned and the
-    last week. Dividing by the span makes a quiet week count as zeros. Only
-    swipes before ``horizon_start_us`` are used.
-    """
-    src = swipes if horizon_start_us is None else swipes.where(micros("ts") < F.lit(horizon_start_us))
-    us = micros("ts") - F.lit(MONDAY_OFFSET_US)
-    per = src.select(F.floor(us / F.lit(WEEK_US)).alias("week"),
-                     F.floor(F.pmod(us, F.lit(WEEK_US)) / F.lit(slot_us)).alias("slot"), "direction")
-    weeks = per.agg((F.max("week") - F.min("week") + 1).alias("weeks"), F.max("week").alias("last_week"))
-    sums = (per.groupBy("slot")
-            .agg(F.count_if(F.col("direction") == "IN").alias("ins"),
-                 F.count_if(F.col("direction") == "OUT").alias("outs")))
-    return sums, weeks
-
-
 def traffic_forecast(swipes: DataFrame, slot_minutes: int = 15, horizon_start_us: int | None = None) -> DataFrame:
-    """Forecast swipes per window for the week after the history.
-
-    A seasonal-mean model: each 15-minute slot of the week is expected to
-    carry its average over the weeks of history. The forecast week is the one
-    after the last week with data (or the week starting at ``horizon_start_us``,
-    whose own swipes are then held out). Slots never seen forecast zero and
-    are omitted.
+    """Forecast swipes per window for the seven days after the history.
+
+    A seasonal mean: each window of the week is expected to carry its average
+    over the times it occurred between the first and the last swipe, quiet ones
+    counted as zero. ``weeks_of_history`` says how many times that was. With
+    ``horizon_start_us`` the seven days start there, and only earlier swipes are
+    used. Windows that never had a swipe are omitted; without swipes there are
+    no rows.
     """
     slot_us = slot_minutes * 60 * 1_000_000
-    sums, weeks = weekly_profile(swipes, slot_us, horizon_start_us)
-    w = weeks.first()
-    n_weeks, last_week = int(w["weeks"]), int(w["last_week"])
-    start_week_us = (last_week + 1) * WEEK_US + MONDAY_OFFSET_US if horizon_start_us is None else horizon_start_us
-    start = F.lit(start_week_us) + F.col("slot") * F.lit(slot_us)
-    return sums.select(
+    in_week = WEEK_US // slot_us
+    src = swipes if horizon_start_us is None else swipes.where(micros("ts") < F.lit(horizon_start_us))
+    at = F.floor(micros("ts") / F.lit(slot_us))
+    per_slot = (src.select(at.alias("at"), F.pmod(at, F.lit(in_week)).alias("slot"), "direction")
+                .groupBy("slot")
+                .agg(F.count_if(F.col("direction") == "IN").alias("ins"), F.count_if(F.col("direction") == "OUT").alias("outs"),
+                     F.min("at").alias("lo"), F.max("at").alias("hi")))
+    # One row for each window of a week, so this window holds a fixed number of rows.
+    every = Window.partitionBy(F.lit(0))
+    spanned = per_slot.withColumns({"lo": F.min("lo").over(every), "hi": F.max("hi").over(every)})
+    upto = lambda end: F.floor((end - F.col("slot")) / F.lit(in_week))
+    n = upto(F.col("hi")) - upto(F.col("lo") - 1)
+    first = F.col("hi") + 1 if horizon_start_us is None else F.lit(horizon_start_us // slot_us)
+    start = (first + F.pmod(F.col("slot") - first, F.lit(in_week))) * F.lit(slot_us)
+    return spanned.select(
         F.timestamp_micros(start).alias("window_start"),
         F.timestamp_micros(start + F.lit(slot_us)).alias("window_end"),
-        (F.col("ins") / F.lit(n_weeks)).alias("expected_ins"),
-        (F.col("outs") / F.lit(n_weeks)).alias("expected_outs"),
-        ((F.col("ins") + F.col("outs")) / F.lit(n_weeks)).alias("expected_total"),
-        F.lit(n_weeks).alias("weeks_of_history"))
+        (F.col("ins") / n).alias("expected_ins"),
+        (F.col("outs") / n).alias("expected_outs"),
+        ((F.col("ins") + F.col("outs")) / n).alias("expected_total"),
+        n.cast("int").alias("weeks_of_history"))

@@ -88,7 +88,7 @@ def audit_trail(spark: SparkSession, folder: str, start: str = "2026-03-09 00:00
     """Ordered movements of every badge holder in ``[start, end)`` with history position,
     previous door and gap since the previous swipe."""
     e = utc_instant(end)
-    return passback.audit_trail(Pipeline(spark, folder).decisions(before=e), utc_instant(start), e)
+    return passback.audit_trail(Pipeline(spark, folder).valid_swipes().where(F.col("ts") < e), utc_instant(start), e)
 
 
 def audit_summary(spark: SparkSession, folder: str, start: str = "2026-03-09 00:00",

@@ -66,11 +66,11 @@ def team_closure(spark: SparkSession, folder: str) -> DataFrame:
     p = Pipeline(spark, folder)
     out = run_dir(spark, "team_closure")
     teams = p.tables.org_teams
-    walk = write_snapshot(hierarchy.team_closure(teams, validate=False), f"{out}/walk")
-    problems = write_snapshot(hierarchy.tree_problems(teams, walk), f"{out}/problems")
-    if problems.limit(1).count():
+    try:
+        return write_snapshot(hierarchy.team_closure(teams), f"{out}/closure")
+    except hierarchy.TeamTreeError:
+        write_snapshot(hierarchy.tree_problems(teams), f"{out}/problems")
         return spark.createDataFrame([], schemas.CLOSURE)
-    return walk
 
 
 def team_attendance_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,16 +97,17 @@ def manager_dashboard_report(spark: SparkSession, folder: str, viewer_id: int |
     ``viewer_id`` defaults to the manager of the first root team.
     """
     p = Pipeline(spark, folder)
-    teams = p.tables.org_teams
+    teams, members = p.tables.org_teams, p.tables.team_members
     closure = p.closure()
-    report = hierarchy.team_attendance_report(p.daily(), closure, p.tables.team_members)
-    viewer = _root_manager(teams) if viewer_id is None else None
-    if viewer is not None:
-        scope_teams = (teams.join(viewer, teams.manager_id == viewer.viewer_id)
-                       .select(F.col("team_id").alias("ancestor_id"))
-                       .join(closure, "ancestor_id").select(F.col("descendant_id").alias("team_id")).distinct())
-        return report.join(scope_teams, "team_id", "left_semi")
-    return hierarchy.manager_scope(report, viewer_id, teams, closure)
+    viewer = _root_manager(teams) if viewer_id is None else spark.range(1).select(F.lit(viewer_id).cast("long").alias("viewer_id"))
+    scope_teams = (teams.join(viewer, teams.manager_id == viewer.viewer_id)
+                   .select(F.col("team_id").alias("ancestor_id"))
+                   .join(closure, "ancestor_id").select(F.col("descendant_id").alias("team_id")).distinct())
+    # A decision depends on the person's own swipes only, so nobody else's are decided.
+    people = members.join(scope_teams, "team_id", "left_semi").select("employee_id")
+    swipes = p.valid_swipes().join(people, "employee_id", "left_semi")
+    daily = attendance.daily_attendance(passback.decide_and_pair(swipes)[1])
+    return hierarchy.team_attendance_report(daily, closure, members).join(scope_teams, "team_id", "left_semi")
 
 
 def manager_scope_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +128,7 @@ def manager_scoped_audit(spark: SparkSession, folder: str, viewer_id: int | None
     else:
         people = pairs.where(F.col("manager_id") == viewer_id).select("employee_id")
     e = utc_instant(end)
-    return passback.audit_trail(p.decisions(before=e), utc_instant(start), e, employees=people)
+    return passback.audit_trail(p.valid_swipes().where(F.col("ts") < e), utc_instant(start), e, employees=people)
 
 
 def team_subtree_headcount(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,8 +56,8 @@ class Pipeline:
     def daily(self, offset_us: int = 0) -> DataFrame:
         return attendance.daily_attendance(self.stays(), offset_us)
 
-    def closure(self, validate: bool = True) -> DataFrame:
-        return hierarchy.team_closure(self.tables.org_teams, validate=validate)
+    def closure(self) -> DataFrame:
+        return hierarchy.team_closure(self.tables.org_teams)
 
     def report(self) -> DataFrame:
         return hierarchy.team_attendance_report(self.daily(), self.closure(), self.tables.team_members)
