@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -108,14 +109,18 @@ def likeness(a: str, b: str) -> float:
 
 
 def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """``df`` with each text column in ``columns`` replaced by its fingerprint under the new name. Null is empty."""
+    """``df`` with each text column in ``columns`` replaced by its fingerprint under the new name.
+
+    Null is empty. Texts that a batch of rows holds more than once are read once.
+    """
     kept = [f for f in df.schema if f.name not in columns]
     schema = T.StructType([*kept, *(T.StructField(new, T.StringType()) for new in columns.values())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [pa.array([fingerprint(t or b"") for t in batch.column(c).cast(pa.binary()).to_pylist()], pa.string())
-                      for c in columns]
+            texts = [batch.column(c).cast(pa.binary()).to_pylist() for c in columns]
+            known = {t: fingerprint(t or b"") for t in dict.fromkeys(chain(*texts))}
+            prints = [pa.array([known[t] for t in column], pa.string()) for column in texts]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *prints], schema.names)
 
     return df.mapInArrow(run, schema)
