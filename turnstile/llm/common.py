@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from turnstile.session import run_dir
 from turnstile.sources.tables import write_snapshot
 
 ROWS_PER_BUCKET = 10_000
+TEXTS_AT_ONCE = 500
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +28,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return write_snapshot(df, run_dir(df.sparkSession, job))
 
 
+def few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a worker holds few texts as Python objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def running_total(df: DataFrame, groups: list[str], order: str, ties: list[str], value: str, name: str,
                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the same group.

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.llm.common import few_at_once
+
 MAX_CACHED_WORDS = 1_000_000
 
 
@@ -93,7 +95,7 @@ def piece_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = counter(vocabulary).__getitem__
-        for batch in batches:
+        for batch in few_at_once(batches):
             rows = []
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 found = list(map(pieces, (text or b"").split()))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnstile.llm.common import stored
+from turnstile.llm.common import few_at_once, stored
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -74,7 +74,7 @@ def measure(docs: DataFrame) -> DataFrame:
     names = [f.name for f in schema[:-1]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_once(batches):
             texts = pc.fill_null(batch.column("text"), "")
             raw = texts.cast(pa.binary()).to_pylist()
             rows = np.array([measure_text(t) for t in raw], np.int64).reshape(-1, 5)

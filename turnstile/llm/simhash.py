@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.common import stored
+from turnstile.llm.common import few_at_once, stored
 from turnstile.llm.components import connected_components
 
 BITS = 64
@@ -48,7 +48,7 @@ def fingerprint(text: str, words_in_shingle: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, words_in_shingle: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and ``fp``, the fingerprint as a signed 64-bit integer; a null text is empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_once(batches):
             found = [fingerprint(t or "", words_in_shingle) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.array(found, np.uint64).view(np.int64))],
                                              ["doc_id", "fp"])

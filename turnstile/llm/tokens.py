@@ -19,8 +19,8 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
 # A run of letters ends for sure before these: ASCII characters that are no letters.
 ENDS_LETTERS = r"(?![^\x00-@\[-`{-\x7f])"
-# The common words of several languages, in about 200 MB; rarer ones are encoded each time.
-MAX_CACHED_WORDS = 900_000
+# The common words of several languages, in about 60 MB; rarer ones are encoded each time.
+MAX_CACHED_WORDS = 300_000
 ID = operator.attrgetter("id")
 
 
