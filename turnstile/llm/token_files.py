@@ -17,6 +17,8 @@ from turnstile.llm.tokens import encoder
 from turnstile.llm.wavelet import TokenShard, encode_shard
 from turnstile.session import run_dir
 
+# Encoding is most of the work here, so more words are kept than elsewhere, in about 200 MB.
+MAX_CACHED_WORDS = 900_000
 DOCS_PER_SHARD = 4096
 
 
@@ -45,7 +47,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, MAX_CACHED_WORDS).encode
         ids, parts, ends, shard = [], [], [], None
         for batch in batches:
             for number, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("shard", "doc_id", "text"))):

@@ -27,8 +27,9 @@ ID = operator.attrgetter("id")
 class Encoder(dict):
     """Maps a word to its ids, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, max_cached_words: int = MAX_CACHED_WORDS):
         super().__init__()
+        self.max_cached_words = max_cached_words
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -54,7 +55,7 @@ class Encoder(dict):
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         out = array("I", ids).tobytes()
-        if len(self) < MAX_CACHED_WORDS:
+        if len(self) < self.max_cached_words:
             self[word] = out
         return out
 
@@ -64,6 +65,6 @@ class Encoder(dict):
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, max_cached_words: int = MAX_CACHED_WORDS) -> Encoder:
     """The worker's encoder for a tokenizer file; it lives as long as the worker."""
-    return Encoder(path)
+    return Encoder(path, max_cached_words)
