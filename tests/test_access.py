@@ -28,6 +28,7 @@ def con(sf):
     (A.long_stays, A.LONG_STAYS_SQL),
     (A.incremental_ledger_update, A.INCREMENTAL_LEDGER_SQL),
     (A.outage_backlog_merge, A.OUTAGE_BACKLOG_MERGE_SQL),
+    (A.tailgating_pairs, A.TAILGATING_PAIRS_SQL),
 ])
 def test_against_sql(spark, sf, con, job, sql):
     assert_same(job(spark, sf), con, sql)

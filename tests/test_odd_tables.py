@@ -8,6 +8,7 @@ from turnstile.plans import accounts as C
 from turnstile.plans import attendance as T
 from turnstile.plans import pipeline as P
 from turnstile.plans import traffic as R
+from turnstile.plans import zones as Z
 
 CASES = [
     (A.swipe_clean_load, P.VALID_SWIPES_SQL), (A.passback_ledger_build, P.DECISION_LEDGER_SQL),
@@ -20,7 +21,8 @@ CASES = [
     (A.inactive_account_swipes, A.INACTIVE_ACCOUNT_SWIPES_SQL), (A.swipe_reject_summary, A.SWIPE_REJECT_SUMMARY_SQL),
     (A.badge_last_seen, A.BADGE_LAST_SEEN_SQL), (A.hourly_occupancy, A.HOURLY_OCCUPANCY_SQL),
     (A.long_stays, A.LONG_STAYS_SQL), (A.incremental_ledger_update, A.INCREMENTAL_LEDGER_SQL),
-    (A.outage_backlog_merge, A.OUTAGE_BACKLOG_MERGE_SQL),
+    (A.outage_backlog_merge, A.OUTAGE_BACKLOG_MERGE_SQL), (A.tailgating_pairs, A.TAILGATING_PAIRS_SQL),
+    (Z.door_dwell_by_zone, Z.DOOR_DWELL_BY_ZONE_SQL), (Z.zone_limit_breaches, Z.ZONE_LIMIT_BREACHES_SQL),
     (T.daily_attendance_site_time, T.DAILY_SITE_TIME_SQL), (T.employee_monthly_hours, T.EMPLOYEE_MONTHLY_HOURS_SQL),
     (T.consecutive_workdays, T.CONSECUTIVE_WORKDAYS_SQL), (T.absence_report, T.ABSENCE_REPORT_SQL),
     (T.manager_scope_pairs, T.MANAGER_SCOPE_PAIRS_SQL), (T.manager_dashboard_report, T.MANAGER_DASHBOARD_SQL),

@@ -10,6 +10,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from turnstile.operators.sequence import busy_keys
 from turnstile.operators import attendance, passback
 
 BASE = dt.datetime(2026, 3, 2)
@@ -92,9 +93,10 @@ def test_hot_badges_split_into_minute_buckets_give_same_result(spark, items):
     rows = _rows(items)
     df = spark.createDataFrame(rows, SCHEMA)
     want_reasons, want_stays = machine(rows)
-    decided = passback.passback_decide(df, hot_rows=2)
+    busy = busy_keys(df, more_than=2)
+    decided = passback.passback_decide(df, busy)
     assert {r.event_id: r.reason for r in decided.collect()} == want_reasons
-    _, stays = passback.decide_and_pair(df, hot_rows=2)
+    _, stays = passback.decide_and_pair(df, busy)
     got = sorted(((r.employee_id, r.entry_event_id, r.entry_ts, r.exit_event_id, r.exit_ts)
                   for r in stays.collect()), key=repr)
     assert got == want_stays

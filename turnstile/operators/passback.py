@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions.time import diff_micros
-from turnstile.operators.sequence import HOT_ROWS_PER_DAY, with_neighbors
+from turnstile.functions.time import diff_micros, micros
+from turnstile.operators.sequence import with_neighbors
 
 ORDER = ["ts", "event_id"]
 DECISION_COLUMNS = ["event_id", "employee_id", "ts", "direction", "door_id", "granted", "reason"]
@@ -27,14 +27,14 @@ def _decide(direction: Column, prev_direction: Column):
     return ~denied, reason
 
 
-def passback_decide(swipes: DataFrame, hot_rows: int | None = HOT_ROWS_PER_DAY) -> DataFrame:
+def passback_decide(swipes: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Add ``granted`` and ``reason`` (ok, passback or orphan_exit) to valid swipes.
 
     An IN after an IN is denied (passback); an OUT is always granted, as
     orphan_exit when the person was already outside.
     """
     ctx = with_neighbors(swipes.select("event_id", "employee_id", "ts", "direction", "door_id"),
-                         "employee_id", ORDER, ["direction"], prev=True, hot_rows=hot_rows)
+                         "employee_id", ORDER, ["direction"], prev=True, busy=busy)
     granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
     return ctx.select("event_id", "employee_id", "ts", "direction", "door_id",
                       granted.alias("granted"), reason.alias("reason"))
@@ -52,7 +52,7 @@ def _stays_from(ctx: DataFrame) -> DataFrame:
         diff_micros(exit_ts, F.col("ts")).alias("duration_us"))
 
 
-def stay_pairing(decisions: DataFrame, hot_rows: int | None = HOT_ROWS_PER_DAY) -> DataFrame:
+def stay_pairing(decisions: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """One row per stay: each IN with reason ok and the first OUT after it.
 
     Denied INs in between neither end nor restart a stay. A last IN with no
@@ -60,11 +60,11 @@ def stay_pairing(decisions: DataFrame, hot_rows: int | None = HOT_ROWS_PER_DAY)
     """
     ctx = with_neighbors(decisions.select("event_id", "employee_id", "ts", "direction", "reason"),
                          "employee_id", ORDER, [], prev=False, next_match=F.col("direction") == "OUT",
-                         hot_rows=hot_rows)
+                         busy=busy)
     return _stays_from(ctx)
 
 
-def decide_and_pair(swipes: DataFrame, hot_rows: int | None = HOT_ROWS_PER_DAY) -> tuple[DataFrame, DataFrame]:
+def decide_and_pair(swipes: DataFrame, busy: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Decisions and stays from one pass over each person's ordered swipes.
 
     The previous swipe gives the decision and the first later OUT ends the
@@ -73,7 +73,7 @@ def decide_and_pair(swipes: DataFrame, hot_rows: int | None = HOT_ROWS_PER_DAY)
     """
     ctx = with_neighbors(swipes.select("event_id", "employee_id", "ts", "direction", "door_id"),
                          "employee_id", ORDER, ["direction"], prev=True,
-                         next_match=F.col("direction") == "OUT", hot_rows=hot_rows)
+                         next_match=F.col("direction") == "OUT", busy=busy)
     granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
     decided = ctx.select(*DECISION_COLUMNS[:5], granted.alias("granted"), reason.alias("reason"), "next_match")
     return decided.drop("next_match"), _stays_from(decided)
@@ -98,7 +98,7 @@ def presence_snapshot(decisions: DataFrame, at: Column) -> DataFrame:
 
 
 def audit_trail(swipes: DataFrame, start: Column, end: Column,
-                employees: DataFrame | None = None, hot_rows: int | None = HOT_ROWS_PER_DAY) -> DataFrame:
+                employees: DataFrame | None = None, busy: DataFrame | None = None) -> DataFrame:
     """Each selected person's movements in ``[start, end)`` with their position in
     the whole history (``seq``), the previous door and the gap since the previous swipe.
 
@@ -109,7 +109,7 @@ def audit_trail(swipes: DataFrame, start: Column, end: Column,
     src = swipes.select("event_id", "employee_id", "ts", "direction", "door_id")
     if employees is not None:
         src = src.join(employees.select("employee_id").distinct(), "employee_id", "left_semi")
-    ctx = with_neighbors(src, "employee_id", ORDER, ["direction", "door_id"], prev=True, ordinal=True, hot_rows=hot_rows)
+    ctx = with_neighbors(src, "employee_id", ORDER, ["direction", "door_id"], prev=True, ordinal=True, busy=busy)
     granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
     return ctx.where((F.col("ts") >= start) & (F.col("ts") < end)).select(
         *DECISION_COLUMNS[:5], granted.alias("granted"), reason.alias("reason"),
@@ -118,6 +118,30 @@ def audit_trail(swipes: DataFrame, start: Column, end: Column,
         diff_micros(F.col("ts"), F.col("prev.ts")).alias("gap_us"))
 
 
+def tailgating_pairs(decisions: DataFrame, within_us: int = 10_000_000) -> DataFrame:
+    """Each orphan exit with the nearest granted entry of somebody else at the same door.
+
+    Entries up to ``within_us`` before or after the exit count; of equally near ones the
+    earlier, then the smaller event. Doors are cut into slots of that length, so an exit meets
+    only the people who passed its door within three slots, which the width of a door bounds,
+    and a busy door is spread over its slots. ``decisions`` is read twice and should be stored.
+    """
+    slot = F.floor(micros("ts") / F.lit(within_us))
+    at_door = decisions.where(F.col("door_id").isNotNull())
+    exits = (at_door.where(F.col("reason") == "orphan_exit")
+             .select(F.col("event_id").alias("exit_event_id"), "employee_id", "door_id", F.col("ts").alias("exit_ts"),
+                     F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")))
+    entries = (at_door.where((F.col("direction") == "IN") & (F.col("reason") == "ok"))
+               .select("door_id", slot.alias("slot"), "ts", "event_id", F.col("employee_id").alias("other")))
+    gap = diff_micros(F.col("ts"), F.col("exit_ts"))
+    near = (exits.join(entries, ["door_id", "slot"])
+            .where((F.col("employee_id") != F.col("other")) & (F.abs(gap) <= within_us)))
+    best = F.min(F.struct(F.abs(gap).alias("far"), gap.alias("gap_us"), "event_id", "other")).alias("b")
+    return (near.groupBy("exit_event_id", "employee_id", "door_id", "exit_ts").agg(best)
+            .select("exit_event_id", "employee_id", "door_id", "exit_ts", F.col("b.event_id").alias("entry_event_id"),
+                    F.col("b.other").alias("other_employee_id"), "b.gap_us"))
+
+
 def audit_summary(decisions: DataFrame, start: Column, end: Column) -> DataFrame:
     """Per person with a swipe in ``[start, end)``: entries, exits, denials, orphan exits."""
     inr = decisions.where((F.col("ts") >= start) & (F.col("ts") < end))
@@ -137,7 +161,7 @@ def _last_state(ledger: DataFrame, before: Column | None = None) -> DataFrame:
             .select("employee_id", "s.ts", "s.event_id", "s.direction", "s.door_id"))
 
 
-def decide_after(ledger: DataFrame, new_swipes: DataFrame) -> DataFrame:
+def decide_after(ledger: DataFrame, new_swipes: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Decide swipes that come after everything in ``ledger`` without re-deciding history.
 
     Each person's latest ledger swipe is prepended as context, which is all the
@@ -148,12 +172,12 @@ def decide_after(ledger: DataFrame, new_swipes: DataFrame) -> DataFrame:
     context = _last_state(ledger.join(people, "employee_id", "left_semi"))
     combined = (new_swipes.select(*cols).withColumn("_ctx", F.lit(False))
                 .unionByName(context.select(*cols).withColumn("_ctx", F.lit(True))))
-    ctx = with_neighbors(combined, "employee_id", ORDER, ["direction"], prev=True)
+    ctx = with_neighbors(combined, "employee_id", ORDER, ["direction"], prev=True, busy=busy)
     granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
     return ctx.where(~F.col("_ctx")).select(*cols, granted.alias("granted"), reason.alias("reason"))
 
 
-def backlog_reconcile(ledger: DataFrame, backlog: DataFrame) -> DataFrame:
+def backlog_reconcile(ledger: DataFrame, backlog: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Merge swipes that were buffered during an outage into a decided ledger.
 
     Returns the full ledger with ``reason`` as deciding the union from scratch
@@ -179,7 +203,7 @@ def backlog_reconcile(ledger: DataFrame, backlog: DataFrame) -> DataFrame:
                                           F.lit(False).alias("_ctx")))
                 .unionByName(context.select(*cols, F.lit(None).cast("string").alias("previous_reason"),
                                             F.lit(True).alias("_ctx"))))
-    ctx = with_neighbors(combined, "employee_id", ORDER, ["direction"], prev=True)
+    ctx = with_neighbors(combined, "employee_id", ORDER, ["direction"], prev=True, busy=busy)
     granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
     redone = ctx.where(~F.col("_ctx")).select(*cols, granted.alias("granted"), reason.alias("reason"),
                                              "previous_reason")

@@ -24,47 +24,50 @@ from turnstile.functions.time import MICROS_PER_DAY, micros
 
 _BUCKET = "_seq_bucket"
 MICROS_PER_MINUTE = 60_000_000
-# Day buckets already spread a busy key's history over its days. Where one
-# key can also flood a single day (a stuck reader), pass a threshold such as
-# 1_000_000 rows per day: keys above it are cut into minute buckets, at the
-# price of one extra aggregate pass over the input.
-HOT_ROWS_PER_DAY = None
+# Nobody swipes this often in a day; a badge that does lies on a stuck reader.
+BUSY_ROWS_PER_DAY = 10_000
+
+
+def busy_keys(rows: DataFrame, key: str = "employee_id", time_col: str = "ts",
+              more_than: int = BUSY_ROWS_PER_DAY, span_us: int = MICROS_PER_DAY) -> DataFrame:
+    """Keys with more than ``more_than`` rows in one span of time.
+
+    Count on the raw table: that reads two columns, needs no de-duplication and
+    never gives less than the true number.
+    """
+    span = F.floor(micros(time_col) / F.lit(span_us)).alias("_span")
+    return (rows.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).groupBy(key, span)
+            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > more_than).select(key).distinct())
 
 
 def bucket_column(df: DataFrame, key: str, time_col: str, bucket_us: int,
-                  hot_rows: int | None, fine_us: int = MICROS_PER_MINUTE):
-    """The bucket of each row: ``bucket_us`` spans, or ``fine_us`` spans for hot keys.
-
-    A key is hot when it has more than ``hot_rows`` rows in one ``bucket_us``
-    span. Hot keys are found with a partial aggregate of (key, span) counts;
-    there can be at most (rows / hot_rows) of them, so the set is small and is
-    broadcast after a size check. Each key uses one granularity throughout,
-    so bucket numbers stay ordered within a key.
+                  busy: DataFrame | None, fine_us: int = MICROS_PER_MINUTE):
+    """The bucket of each row: ``bucket_us`` spans, or ``fine_us`` spans for ``busy`` keys.
+
+    Busy keys are few and broadcast after a size check. Each key uses one
+    granularity throughout, so bucket numbers stay ordered within a key.
     """
     coarse = F.floor(micros(time_col) / F.lit(bucket_us))
-    if hot_rows is None:
+    if busy is None:
         return df.withColumn(_BUCKET, coarse)
-    spans = df.groupBy(key, coarse.alias("_span")).agg(F.count(F.lit(1)).alias("_n"))
-    hot = (spans.where(F.col("_n") > hot_rows).select(key).distinct()
-           .withColumn("_hot", F.lit(True)))
+    marked = busy.select(key, F.lit(True).alias("_busy"))
     fine = F.floor(micros(time_col) / F.lit(fine_us))
-    return (df.join(bounded_broadcast(hot), key, "left")
-            .withColumn(_BUCKET, F.when(F.col("_hot"), fine).otherwise(coarse))
-            .drop("_hot"))
+    return (df.join(bounded_broadcast(marked), key, "left")
+            .withColumn(_BUCKET, F.when(F.col("_busy"), fine).otherwise(coarse))
+            .drop("_busy"))
 
 
 def with_neighbors(df: DataFrame, key: str, order: list[str], carry: list[str],
                    prev: bool = True, nxt: bool = False, ordinal: bool = False,
                    next_match: Column | None = None,
                    time_col: str = "ts", bucket_us: int = MICROS_PER_DAY,
-                   hot_rows: int | None = HOT_ROWS_PER_DAY) -> DataFrame:
+                   busy: DataFrame | None = None) -> DataFrame:
     """Add ``prev`` / ``next`` struct columns holding ``order + carry`` of the previous /
     next row of the same ``key`` in ``order`` (NULL at the ends), ``ordinal``, the
     1-based position of the row in its key's whole history, and ``next_match``,
     the first later row for which the condition ``next_match`` holds.
 
-    Keys with more than ``hot_rows`` rows in one bucket span are cut into
-    minute buckets instead (``None`` turns the check off).
+    Keys in the table ``busy`` (see ``busy_keys``) are cut into minute buckets instead.
 
     "First later match" uses a growing frame over the reversed order, which
     Spark evaluates incrementally, never a quadratic unbounded-following frame.
@@ -77,7 +80,7 @@ def with_neighbors(df: DataFrame, key: str, order: list[str], carry: list[str],
     # exchange, keeps both branches identical so the exchange is reused, and
     # the join below then needs no further shuffle of the large side.
     present = df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
-    b = bucket_column(present, key, time_col, bucket_us, hot_rows).repartition(key, _BUCKET)
+    b = bucket_column(present, key, time_col, bucket_us, busy).repartition(key, _BUCKET)
     w = Window.partitionBy(key, _BUCKET).orderBy(*order)
     cols = []
     if prev:

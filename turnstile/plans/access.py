@@ -88,7 +88,8 @@ def audit_trail(spark: SparkSession, folder: str, start: str = "2026-03-09 00:00
     """Ordered movements of every badge holder in ``[start, end)`` with history position,
     previous door and gap since the previous swipe."""
     e = utc_instant(end)
-    return passback.audit_trail(Pipeline(spark, folder).valid_swipes().where(F.col("ts") < e), utc_instant(start), e)
+    p = Pipeline(spark, folder)
+    return passback.audit_trail(p.valid_swipes().where(F.col("ts") < e), utc_instant(start), e, busy=p.busy_badges())
 
 
 def audit_summary(spark: SparkSession, folder: str, start: str = "2026-03-09 00:00",
@@ -118,6 +119,12 @@ def orphan_exits_by_door(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("orphan_share", F.col("orphan_exits") / F.col("exits")))
 
 
+def tailgating_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Exits without an entry, each with the person who entered by the same door within seconds of it."""
+    decisions = write_snapshot(Pipeline(spark, folder).decisions(), f"{run_dir(spark, 'tailgating')}/ledger")
+    return passback.tailgating_pairs(decisions)
+
+
 def inactive_account_swipes(spark: SparkSession, folder: str) -> DataFrame:
     """Valid swipes by badges whose account is inactive or does not exist."""
     p = Pipeline(spark, folder)
@@ -157,7 +164,7 @@ def hourly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """
     p = Pipeline(spark, folder)
     v = p.valid_swipes().select("event_id", "employee_id", "ts", "direction")
-    ctx = with_neighbors(v, "employee_id", passback.ORDER, ["direction"], prev=True)
+    ctx = with_neighbors(v, "employee_id", passback.ORDER, ["direction"], prev=True, busy=p.busy_badges())
     delta = ((F.col("direction") == "IN").cast("int")
              - F.coalesce(F.col("prev.direction") == "IN", F.lit(False)).cast("int"))
     hour = F.lit(MICROS_PER_HOUR)
@@ -185,8 +192,8 @@ def incremental_ledger_update(spark: SparkSession, folder: str, cutoff: str = "2
     base = run_dir(spark, "incremental_ledger")
     v = p.stored_valid_swipes(f"{base}/swipes")
     path = f"{base}/ledger"
-    ledger = write_snapshot(passback.passback_decide(v.where(F.col("ts") < c)), path)
-    new = passback.decide_after(ledger, v.where(F.col("ts") >= c))
+    ledger = write_snapshot(passback.passback_decide(v.where(F.col("ts") < c), p.busy_badges()), path)
+    new = passback.decide_after(ledger, v.where(F.col("ts") >= c), p.busy_badges())
     new.select(*passback.DECISION_COLUMNS).write.mode("append").parquet(path)
     appended = spark.read.schema(ledger.schema).parquet(path)
     return appended.where(F.col("ts") >= c)
@@ -203,14 +210,22 @@ def outage_backlog_merge(spark: SparkSession, folder: str, cutoff: str = "2026-0
     c = utc_instant(cutoff)
     base = run_dir(spark, "outage_backlog_merge")
     v = p.stored_valid_swipes(f"{base}/swipes")
-    ledger = write_snapshot(passback.passback_decide(v.where(F.col("received_at") < c)), f"{base}/ledger")
+    ledger = write_snapshot(passback.passback_decide(v.where(F.col("received_at") < c), p.busy_badges()), f"{base}/ledger")
     backlog = v.where((F.col("received_at") >= c) & (F.col("ts") < c))
-    merged = passback.backlog_reconcile(ledger, backlog)
+    merged = passback.backlog_reconcile(ledger, backlog, p.busy_badges())
     out = write_snapshot(merged, f"{base}/ledger_merged")
     return out.select("event_id", "employee_id", "ts", "direction", "granted", "reason", "previous_reason")
 
 
 # Reference SQL (DuckDB dialect) for the access jobs at their default parameters.
+TAILGATING_PAIRS_SQL = stages_sql("""
+SELECT exit_event_id, employee_id, door_id, make_timestamp(o) AS exit_ts, entry_event_id, other_employee_id, i - o AS gap_us
+FROM (SELECT *, row_number() OVER (PARTITION BY exit_event_id ORDER BY abs(i - o), i, entry_event_id) AS rn
+      FROM (SELECT event_id AS exit_event_id, employee_id, door_id, epoch_us(ts) AS o FROM decisions WHERE reason = 'orphan_exit')
+      JOIN (SELECT event_id AS entry_event_id, employee_id AS other_employee_id, door_id, epoch_us(ts) AS i
+            FROM decisions WHERE direction = 'IN' AND reason = 'ok') USING (door_id)
+      WHERE abs(i - o) <= 10000000 AND employee_id <> other_employee_id)
+WHERE rn = 1""")
 
 
 def decide_sql(source: str) -> str:

@@ -106,7 +106,7 @@ def manager_dashboard_report(spark: SparkSession, folder: str, viewer_id: int |
     # A decision depends on the person's own swipes only, so nobody else's are decided.
     people = members.join(scope_teams, "team_id", "left_semi").select("employee_id")
     swipes = p.valid_swipes().join(people, "employee_id", "left_semi")
-    daily = attendance.daily_attendance(passback.decide_and_pair(swipes)[1])
+    daily = attendance.daily_attendance(passback.decide_and_pair(swipes, p.busy_badges())[1])
     return hierarchy.team_attendance_report(daily, closure, members).join(scope_teams, "team_id", "left_semi")
 
 
@@ -128,7 +128,8 @@ def manager_scoped_audit(spark: SparkSession, folder: str, viewer_id: int | None
     else:
         people = pairs.where(F.col("manager_id") == viewer_id).select("employee_id")
     e = utc_instant(end)
-    return passback.audit_trail(p.valid_swipes().where(F.col("ts") < e), utc_instant(start), e, employees=people)
+    return passback.audit_trail(p.valid_swipes().where(F.col("ts") < e), utc_instant(start), e, employees=people,
+                                busy=p.busy_badges())
 
 
 def team_subtree_headcount(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.operators import attendance, hierarchy, passback, swipes
-from turnstile.session import prepare
+from turnstile.operators.sequence import busy_keys
+from turnstile.session import prepare, run_dir
 from turnstile.sources import Tables, write_snapshot
 
 
@@ -23,6 +24,7 @@ class Pipeline:
         self.spark = prepare(spark)
         self.tables = Tables(spark, folder)
         self._stored = None
+        self._busy = None
 
     def valid_swipes(self) -> DataFrame:
         return swipes.swipe_normalize(self.tables.badge_events)
@@ -37,6 +39,12 @@ class Pipeline:
             self._stored = write_snapshot(self.valid_swipes(), location)
         return self._stored
 
+    def busy_badges(self) -> DataFrame | None:
+        """Badges that flood a day with swipes, None where there are none; counted once and stored."""
+        if self._busy is None:
+            self._busy = write_snapshot(busy_keys(self.tables.badge_events), run_dir(self.spark, "busy_badges"))
+        return None if self._busy.isEmpty() else self._busy
+
     def decisions(self, before=None, upto=None) -> DataFrame:
         """Decisions, optionally only for swipes with ts < ``before`` or ts <= ``upto``.
 
@@ -48,10 +56,10 @@ class Pipeline:
             v = v.where(F.col("ts") < before)
         if upto is not None:
             v = v.where(F.col("ts") <= upto)
-        return passback.passback_decide(v)
+        return passback.passback_decide(v, self.busy_badges())
 
     def stays(self) -> DataFrame:
-        return passback.decide_and_pair(self.valid_swipes())[1]
+        return passback.decide_and_pair(self.valid_swipes(), self.busy_badges())[1]
 
     def daily(self, offset_us: int = 0) -> DataFrame:
         return attendance.daily_attendance(self.stays(), offset_us)

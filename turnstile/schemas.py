@@ -25,6 +25,8 @@ TEAM_MEMBERS = _struct(("employee_id", _L), ("team_id", _L), ("assigned_on", _D)
 LOGIN_ATTEMPTS = _struct(("attempt_id", _L), ("ts", _TS), ("body", T.BinaryType()), ("password_ok", _B))
 ACCOUNT_CHANGES = _struct(("seq", _L), ("received_at", _TS), ("source", _S), ("record", _S))
 SETUP_MANIFESTS = _struct(("file_name", _S), ("modified_at", _TS), ("content", _S))
+ZONES = _struct(("zone_id", _L), ("site", _S), ("building", _S), ("zone_name", _S), ("kind", _S), ("max_people", _I))
+ZONE_READS = _struct(("read_id", _L), ("employee_id", _L), ("ts", _TS), ("direction", _S), ("zone_id", _L))
 
 INPUTS = {
     "badge_events": BADGE_EVENTS,
@@ -37,6 +39,8 @@ INPUTS = {
     "login_attempts": LOGIN_ATTEMPTS,
     "account_changes": ACCOUNT_CHANGES,
     "setup_manifests": SETUP_MANIFESTS,
+    "zones": ZONES,
+    "zone_reads": ZONE_READS,
 }
 
 # Derived tables.
