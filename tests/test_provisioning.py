@@ -174,3 +174,22 @@ def test_seed_source_reads_whole_files(spark, tmp_path):
     (tmp_path / "b.json").write_text('[1,\n 2]')
     got = {os.path.basename(r.file_name): r.content for r in seed_source(spark, str(tmp_path)).collect()}
     assert got == {"a.json": '{\n  "groups": ["Admin"]\n}\n', "b.json": '[1,\n 2]'}
+
+
+def test_account_history_replays_every_change(spark):
+    from tests.conftest import data_dir
+    folder = data_dir("sf0.001")
+    landed = {r["seq"]: r["received_at"].replace(tzinfo=None) for r in rows(folder, "account_changes")}
+    want = {r["username"]: [(None, None, r["email"], r["is_staff"], r["is_superuser"], r["is_active"])] for r in rows(folder, "auth_users")}
+    for c in sorted(P.account_change_validate(spark, folder).where("reject_reason is null").collect(), key=lambda c: c.seq):
+        state = (c.email, c.is_staff, c.is_superuser, c.is_active)
+        versions = want.setdefault(c.username, [])
+        if not versions or versions[-1][2:] != state:
+            versions.append((c.seq, landed[c.seq], *state))
+    expected = {(name, i + 1, v[0], v[1], versions[i + 1][1] if i + 1 < len(versions) else None, *v[2:])
+                for name, versions in want.items() for i, v in enumerate(versions)}
+    history = P.account_history_build(spark, folder).toPandas().astype(object)
+    got = [tuple(None if x is None or x != x else x.to_pydatetime() if hasattr(x, "to_pydatetime") else x for x in r)
+           for r in history.itertuples(index=False)]
+    assert len(got) == len(expected) and set(got) == expected
+    assert any(r[1] > 1 for r in got)
