@@ -193,3 +193,23 @@ def test_account_history_replays_every_change(spark):
            for r in history.itertuples(index=False)]
     assert len(got) == len(expected) and set(got) == expected
     assert any(r[1] > 1 for r in got)
+
+
+def test_groups_are_seeded_from_a_folder_of_files(spark, tmp_path):
+    """Files are read, parsed and applied in order; a broken one stops nothing and a second run creates nothing."""
+    from pyspark.sql import functions as F
+
+    from turnstile.operators import provisioning as prov
+    from turnstile.sources.manifests import seed_source
+    (tmp_path / "a.json").write_text('{"groups": ["Admin",\n "Night shift"]}')
+    (tmp_path / "b.json").write_text('{"groups": ["Night shift", "Visitors"]}')
+    (tmp_path / "c.json").write_text('{"groups": ["Lost"')
+    groups = spark.createDataFrame([(4, "Admin")], "id long, name string")
+    parsed = prov.manifest_parse(seed_source(spark, str(tmp_path)))
+    names = parsed.where("parse_error is null").select("file_name", F.posexplode("groups").alias("position", "name"))
+    labelled, table = prov.group_insert_missing(groups, names, ["file_name", "position"])
+    assert [(r.name, r.state) for r in labelled.orderBy("file_name", "position").collect()] == [
+        ("Admin", "exists"), ("Night shift", "created"), ("Night shift", "exists"), ("Visitors", "created")]
+    assert sorted(map(tuple, table.collect())) == [(4, "Admin"), (5, "Night shift"), (6, "Visitors")]
+    again, _ = prov.group_insert_missing(table, names, ["file_name", "position"])
+    assert {r.state for r in again.collect()} == {"exists"}
