@@ -71,6 +71,18 @@ def test_quality_measures_and_adaptive_cutoffs(spark, odd_docs):
     assert quality.quality_verdicts(odd_docs.limit(0)).count() == 0
 
 
+def test_small_groups_borrow_their_cutoffs(spark):
+    """Junk does not pass for being alone, or among few, in its source or language."""
+    clean = " ".join(f"word{i}" for i in range(50))
+    junk = clean.replace(" ", " $ ")  # made up for the test
+    rows = [(i, clean, "large", "en") for i in range(60)]
+    rows += [(100, junk, "single", "en"), (101, junk, "few", "en"), (102, junk, "few", "en"), (103, clean, "few", "en"),
+             (104, junk, "single", "fr"), (105, clean, "other", "fr"), (106, junk, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    rejected = {r.doc_id for r in quality.quality_verdicts(docs).where("not kept").collect()}
+    assert rejected == {100, 101, 102, 104, 106}
+
+
 def test_targets_and_flow():
     sizes = {"a": 100, "b": 1000, None: 10}
     targets = mixing.source_targets(sizes)

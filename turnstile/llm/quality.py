@@ -4,7 +4,8 @@ Every text is measured once. The measures of each (language, source) are gathere
 mergeable quantile sketches: counts over logarithmic bins, so that a quantile is known
 to within 5 % and sketches merge by adding counts. A document fails when a measure lies
 far outside the usual spread of its own group, so noisy sources are held to their own
-normal and no language is judged by the spelling habits of another.
+normal and no language is judged by the spelling habits of another. A group of few documents
+says little about what is usual, so it borrows from its language, and a small language from all.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ RATIOS = {
 }
 # A document fails beyond the median plus this many times the distance from the median to the upper quartile.
 SPREADS = 6.0
+# With this many documents, a group's own sketch counts as much as what it borrows; with ten times as many, 99 %.
+FEW_DOCUMENTS = 16
 BIN_GROWTH = 1.1
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
@@ -113,13 +116,37 @@ def sketches(measured: DataFrame) -> DataFrame:
             .groupBy("lang", "source", "rule", "bin").agg(F.count("*").alias("n")))
 
 
+def blended(sketch: DataFrame, group: list[str], usual: DataFrame) -> DataFrame:
+    """The share of each bin in every ``group`` and rule, blended with the shares in ``usual``.
+
+    ``usual`` has the columns of ``group`` but for the last. The fewer documents a group has,
+    the more it takes from there.
+    """
+    total = F.sum("n").over(Window.partitionBy(*group, "rule"))
+    own = sketch.groupBy(*group, "rule", "bin").agg(F.sum("n").alias("n")).withColumn("total", total)
+    trust = F.col("total") * F.col("total") / (F.col("total") * F.col("total") + FEW_DOCUMENTS**2)
+    wider = usual.select(*(F.col(c).alias(f"_{c}") for c in usual.columns))
+    same = F.col("rule") == F.col("_rule")
+    for c in group[:-1]:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    borrowed = (own.select(*group, "rule", "total").distinct().join(wider, same)
+                .select(*group, "rule", F.col("_bin").alias("bin"), ((1 - trust) * F.col("_share")).alias("share")))
+    return (own.select(*group, "rule", "bin", (trust * F.col("n") / F.col("total")).alias("share")).unionByName(borrowed)
+            .groupBy(*group, "rule", "bin").agg(F.sum("share").alias("share")))
+
+
 def cutoffs(sketch: DataFrame) -> DataFrame:
-    """One row for each (lang, source): the highest allowed value of every rule."""
-    group = Window.partitionBy("lang", "source", "rule")
-    upto = F.sum("n").over(group.orderBy("bin"))
+    """One row for each (lang, source): the highest allowed value of every rule.
+
+    ``sketch`` is read several times and should be a stored table.
+    """
+    everywhere = (sketch.groupBy("rule", "bin").agg(F.sum("n").alias("n"))
+                  .select("rule", "bin", (F.col("n") / F.sum("n").over(Window.partitionBy("rule"))).alias("share")))
+    shares = blended(sketch, ["lang", "source"], blended(sketch, ["lang"], everywhere))
+    upto = F.sum("share").over(Window.partitionBy("lang", "source", "rule").orderBy("bin"))
     value = F.when(F.col("bin") > 0, F.pow(F.lit(BIN_GROWTH), F.col("bin") - 200)).otherwise(0.0)
-    quantile = lambda q: F.min(F.when(F.col("upto") >= q * F.col("total"), F.col("value")))
-    quartiles = (sketch.withColumns({"upto": upto, "total": F.sum("n").over(group), "value": value})
+    quantile = lambda q: F.min(F.when(F.col("upto") >= q - 1e-9, F.col("value")))  # less what rounding may take
+    quartiles = (shares.withColumns({"upto": upto, "value": value})
                  .groupBy("lang", "source", "rule").agg(quantile(0.5).alias("mid"), quantile(0.75).alias("high")))
     least = F.create_map(*(F.lit(x) for name, (_, _, spread) in RATIOS.items() for x in (name, spread)))
     highest = F.col("mid") + SPREADS * F.greatest(F.col("high") - F.col("mid"), least[F.col("rule")])
@@ -134,7 +161,7 @@ def judge(measured: DataFrame) -> DataFrame:
     The cutoffs are stored first: Spark then knows their size and ships them to the
     texts where they are few, instead of moving every text.
     """
-    limits = stored(cutoffs(sketches(measured)), "quality_cutoffs")
+    limits = stored(cutoffs(stored(sketches(measured), "quality_sketches")), "quality_cutoffs")
     same = measured["lang"].eqNullSafe(limits["_lang"]) & measured["source"].eqNullSafe(limits["_source"])
     fits = F.lit(True)
     for name in RATIOS:
