@@ -93,6 +93,17 @@ def test_fingerprints_tell_shared_from_other_text():
     assert digests.fingerprint(b"") == "" and digests.likeness("", "") == 1 and digests.likeness("", digests.fingerprint(b"x")) == 0
 
 
+def test_near_copies_of_any_length_are_alike():
+    """Also where one of them counts as short and the other does not."""
+    import random
+    rng = random.Random(5)
+    for _ in range(20):
+        text = "".join(rng.choices("abcdefghilmnoprstu ", k=505)).encode()
+        longer = text + b" and more"
+        assert len(text) < digests.SHORT_TEXT <= len(longer)
+        assert digests.likeness(digests.fingerprint(text), digests.fingerprint(longer)) > 0.5
+
+
 def test_entropy_ranks_equal_counting():
     import numpy as np
     data = np.frombuffer(b"the cat sat on the mat and aaaaaaaaaa bbbbbbb " * 9, np.uint8)

@@ -4,7 +4,8 @@ Every window of 64 bytes is ranked by its entropy: the more varied its bytes, th
 likely it occurs elsewhere by chance. The windows that stay the rarest of their
 neighbourhood for long are the text's features. They go into a chain of Bloom filters, a
 new one after every 160 features. Two texts are as alike as the bits that their filters
-share beyond those that chance explains.
+share beyond those that chance explains. Short texts have a second chain, of smaller windows,
+which tells more about two short texts; a short and a long one are compared by the first.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 # Bytes in a window, and windows in a neighbourhood.
 WINDOW = 64
-# Texts of fewer bytes have too few such windows and take smaller ones.
+# Texts of fewer bytes have few such windows and are also cut into smaller ones.
 SHORT_TEXT, SHORT_WINDOW = 512, 16
 FEATURES_PER_FILTER = 160
 FILTER_BITS = 2048
@@ -68,13 +69,8 @@ def feature_starts(data: np.ndarray, size: int) -> np.ndarray:
     return winners[often if len(often) else new]
 
 
-def fingerprint(text: bytes) -> str:
-    """The filters of a text in base64; empty for an empty text. A text shorter than any
-    window is one feature."""
-    if not text:
-        return ""
-    data = np.frombuffer(text, np.uint8)
-    size = WINDOW if len(data) >= SHORT_TEXT else min(SHORT_WINDOW, len(data))
+def filter_chain(data: np.ndarray, size: int) -> str:
+    """The filters over the windows of ``size`` bytes, in base64."""
     starts = feature_starts(data, size) if size >= SHORT_WINDOW else [0]
     features = np.lib.stride_tricks.sliding_window_view(data, size)[starts]
     features = np.pad(features, ((0, 0), (0, WINDOW - size)))
@@ -90,10 +86,26 @@ def fingerprint(text: bytes) -> str:
     return base64.b64encode(np.packbits(filters, axis=1).tobytes()).decode()
 
 
+def fingerprint(text: bytes) -> str:
+    """The filters of a text in base64; empty for an empty text.
+
+    In short texts a point and the filters of smaller windows follow. A text shorter than
+    any window is one feature.
+    """
+    if not text:
+        return ""
+    data = np.frombuffer(text, np.uint8)
+    large = filter_chain(data, WINDOW) if len(data) >= WINDOW else ""
+    return large if len(data) >= SHORT_TEXT else f"{large}.{filter_chain(data, min(SHORT_WINDOW, len(data)))}"
+
+
 def likeness(a: str, b: str) -> float:
     """How much two fingerprints share, from 0 to 1, by the best partner of every filter of the shorter chain."""
     if a == b:
         return 1.0
+    (a, _, small_a), (b, _, small_b) = a.partition("."), b.partition(".")
+    if small_a and small_b:
+        a, b = small_a, small_b
     if not a or not b:
         return 0.0
     few, many = sorted((np.frombuffer(base64.b64decode(x), "<u8").reshape(-1, FILTER_BITS // 64) for x in (a, b)), key=len)
