@@ -80,6 +80,15 @@ def test_page_text(spark):
     assert out[2].text == out[3].text == "" and len(out) == 4
 
 
+def test_formulas_stay_and_closed_drawings_end():
+    read = page_text.default_model().text
+    page = "<body><article><h1>Energy</h1><p>It is {} as all know.</p><p>The end of it.</p></article></body>"
+    formula = ("<math><semantics><mrow><mi>E</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><mspace/><mi>m</mi></mrow>"
+               "<annotation encoding='application/x-tex'>E=\\frac12 m</annotation></semantics></math>")
+    for inside, text in (("<svg/>", ""), ("<math/>", ""), ("<svg><svg/><text>label</text></svg>", ""), (formula, "E=1 2m")):
+        assert read(page.format(inside)) == "\n\n".join(["Energy", " ".join(f"It is {text} as all know.".split()), "The end of it."])
+
+
 def test_fingerprints_tell_shared_from_other_text():
     import random
     rng = random.Random(4)

@@ -21,13 +21,19 @@ from pyspark.sql import DataFrame
 
 from turnstile.llm.page_layouts import LABEL, labelled_pages
 
-# Elements that never hold text to read.
-DROPPED = frozenset("script style noscript template head title svg math canvas iframe object audio video "
-                    "select option datalist button textarea".split())
+# Elements that never hold text to read. An annotation repeats its formula in another notation.
+DROPPED = frozenset("script style noscript template head title svg canvas iframe object audio video "
+                    "select option datalist button textarea annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements inside a line; their text belongs to the block around them.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt "
-                   "s samp small span strike strong sub sup time tt u var".split())
+                   "s samp small span strike strong sub sup time tt u var "
+                   # formulas
+                   "math semantics maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+                   "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+                   "munderover none".split())
+# Elements that a slash ends; in all others but void ones it means nothing.
+ENDED_BY_SLASH = frozenset("svg annotation annotation-xml".split())
 # Opening one of these ends an open one of the group, unless a container in between is open.
 SIBLINGS = [frozenset({"li"}), frozenset({"dt", "dd"}), frozenset({"tr"}), frozenset({"td", "th"})]
 CONTAINERS = frozenset("ul ol dl table".split())
@@ -90,6 +96,8 @@ class PageTree(HTMLParser):
             return
         if tag in INLINE:
             self.links += tag == "a"
+            if tag == "mn" and self.parts and self.parts[-1][-1:].isdigit():
+                self.parts.append(" ")  # numbers of a fraction or a matrix
             return
         self.end_text()
         if self.open[-1][0] == "p":
@@ -112,7 +120,8 @@ class PageTree(HTMLParser):
         self.open.append((tag, len(self.nodes) - 1))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)  # a slash ends only void elements in HTML
+        if tag not in ENDED_BY_SLASH:
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
