@@ -28,6 +28,25 @@ def test_surrogates_keep_format_and_coreference(spark):
     assert words[2] == words[6] == words[8] != "Smith" and words[5].endswith("a") and not words[1].endswith("a")
 
 
+def test_surrogates_for_european_forms(spark):
+    # All persons, numbers and addresses here are made up for the test.
+    pairs = [("+33 1 23 45 67 89", "01 23 45 67 89"), ("+33 6 12 34 56 78", "06.12.34.56.78"), ("+49 30 1234567", "030 1234567"),
+             ("+49 (0)89 7654321", "089/7654321"), ("+34 612 345 678", "612 345 678"), ("+34 91 234 56 78", "91 234 56 78"),
+             ("2001:db8::ff00:42:8329", "2001:DB8::FF00:42:8329"), ("fe80:0:0:0:1ff:fe23:4567:890a", "FE80:0:0:0:1FF:FE23:4567:890A"),
+             ("3782 822463 10005", "3782-822463-10005")]
+    plain = lambda text: "".join(c for c in text.lower() if c.isalnum())
+    layout = lambda text: "".join("x" if c.isalnum() else c for c in text)
+    for (a, b), new in zip(pairs, replaced(spark, [f"use {a} or {b}, 20 times" for a, b in pairs])):
+        c, d = new.removeprefix("use ").removesuffix(", 20 times").split(" or ")
+        assert (layout(c), layout(d)) == (layout(a), layout(b)) and c != a and d != b
+        assert plain(c)[-8:] == plain(d)[-8:] != plain(a)[-8:]
+    titles = ["Dr.", "Prof.", "Mme", "Sr.", "Sra.", "Herr Prof. Dr.", "Dra.", "Mlle"]
+    for title, new in zip(titles, replaced(spark, [f"with {t} Moreno today" for t in titles])):
+        assert new.startswith(f"with {title} ") and new.endswith(" today") and "Moreno" not in new
+    others = ["x[1::2] at 12:34:56", "std::dec and abc::def", "in 2019 1500 of 3000", "1 612 345 678 people", "ISBN 0-306-40615-2", "2024-01-15 10:20"]
+    assert replaced(spark, others) == others
+
+
 def test_surrogates_stay_distinct(spark):
     """More short addresses than a random draw could keep apart."""
     texts = [f"host 1.2.{i}.{j}" for i in range(1, 10) for j in range(1, 60)]

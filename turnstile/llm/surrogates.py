@@ -16,21 +16,34 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.common import stored
 
-HE, SHE = "Mr|Herr|Monsieur|Señor", "Mrs|Ms|Miss|Frau|Madame|Señora"
-TITLE = rf"\b(?:{HE}|{SHE})\.? "
+HE, SHE = "Mr|Herr|Monsieur|Señor|Sr", "Mrs|Ms|Miss|Frau|Madame|Señora|Mme|Mlle|Sra|Srta"
+TITLES = f"{HE}|{SHE}|Dr|Dra|Prof"
+TITLE = rf"\b(?:{TITLES})\.? "
 NAME = r"\p{Lu}[\p{L}'-]"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 IBAN = r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
 SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[a-z]_[A-Za-z0-9]{36})(?![\p{L}\p{N}])"
-PHONE = r"(?<![\p{L}\p{N}])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5})(?!\d)"
+# North American and other international numbers, then those written as within France, Germany and Spain.
+PHONE = (r"(?<![\p{L}\p{N}])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+         r"|\+\d{1,3}[ .-]?(?:\(0\) ?)?(?:\d(?:[ .-]\d\d){4}|\d{2,4}(?:[ .-]?\d{2,4}){2,4})"
+         r"|0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})"
+         r"|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?/ ?|[ -]))(?:\d{5,8}|\d{3,4} \d{3,4}|\d{3} \d\d \d\d|\d\d \d\d \d\d(?: \d\d)?)"
+         r"|(?<!\d[ .,])(?:[6-9]\d\d(?: \d{3} \d{3}|-\d{3}-\d{3}| \d\d \d\d \d\d)|[89]\d \d{3} \d\d \d\d))(?!\d)")
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?<![\p{{L}}\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
-NUMBER = r"(?<![\p{L}\p{N}])(?:\d{3}-\d{2}-\d{4}|\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{13,19})(?!\d)"
+# All eight groups, or a first group as networks have it and a gap.
+HEX = "[0-9A-Fa-f]"
+LONG_ADDRESS = (rf"(?<![\p{{L}}\p{{N}}:])(?:(?:{HEX}{{1,4}}:){{7}}{HEX}{{1,4}}"
+                rf"|[23Ff]{HEX}{{3}}(?::{HEX}{{1,4}}){{0,5}}::(?:{HEX}{{1,4}}(?::{HEX}{{1,4}}){{0,5}})?)(?!:?[\p{{L}}\p{{N}}])")
+NUMBER = r"(?<![\p{L}\p{N}])(?:\d{3}-\d{2}-\d{4}|\d{4}(?: \d{6} |-\d{6}-)\d{5}|\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{13,19})(?!\d)"
 # The look behind comes after the capital letter, as it is slow and few letters are capitals.
-PERSON = rf"\p{{Lu}}(?:(?<={TITLE}\p{{Lu}})|(?<={TITLE}{NAME}{{1,30}} \p{{Lu}}))[\p{{L}}'-]+"
-ENTITY = "|".join([EMAIL, IBAN, SECRET, PHONE, ADDRESS, NUMBER, PERSON])
+# A title after a title is no name.
+PERSON = (rf"\p{{Lu}}(?:(?<={TITLE}\p{{Lu}})|(?<={TITLE}{NAME}{{1,30}} \p{{Lu}}))"
+          r"(?!(?:(?<=D)ra?|(?<=P)rof)(?![\p{L}'-]))[\p{L}'-]+")
+ENTITY = "|".join([EMAIL, IBAN, SECRET, NUMBER, PHONE, ADDRESS, LONG_ADDRESS, PERSON])
 # Only texts with one of these or a form of address can hold an entity.
-HINT = r"[0-9@]"
+HINT = r"[0-9@]|::"
 
 VOWELS, CONSONANTS = "aeiou", "bcdfghklmnprstvw"
 CYRILLIC = "аеиоуыэюя", "бвгдзклмнпрст"
@@ -40,7 +53,7 @@ GREEK = "αεηιουω", "βγδζθκλμνπρστφχ"
 def _has_entity() -> Column:
     text = F.col("text")
     hint = text.rlike(HINT)
-    for title in f"{HE}|{SHE}".split("|"):
+    for title in TITLES.split("|"):
         hint |= text.contains(title)
     return F.coalesce(hint & text.rlike(ENTITY), F.lit(False))
 
@@ -57,13 +70,13 @@ def _mentions(found: DataFrame) -> DataFrame:
     """One row per mention: ``digest``, ``pos``, ``entity``, its ``kind`` and the ``key`` that all its spellings share."""
     e, gap, after = F.col("entity"), F.get("gaps", F.col("pos")), F.get("gaps", F.col("pos") + 1)
     first = (after == " ") & F.get("entities", F.col("pos") + 1).rlike(rf"^{NAME}+$")
-    kind = (F.when(e.contains("@"), "email").when(e.rlike(rf"^{ADDRESS}$"), "address")
+    kind = (F.when(e.contains("@"), "email").when(e.contains(":"), "long_address").when(e.rlike(rf"^{ADDRESS}$"), "address")
             .when(e.rlike(r"^\d{3}-\d{2}-\d{4}$"), "number").when(e.rlike(rf"^(?:{PHONE})$"), "phone")
             .when(e.rlike(rf"^(?:{SECRET})$"), "secret").when(e.rlike(rf"^(?:{IBAN})$"), "account").when(e.rlike(r"^\d"), "number")
             .when(first & gap.rlike(rf"\b(?:{HE})\.? $"), "his_name").when(first & gap.rlike(rf"\b(?:{SHE})\.? $"), "her_name")
             .otherwise("surname"))
     written = F.lower("entity")
-    key = (F.when(F.col("kind") == "phone", F.regexp_extract(F.regexp_replace(written, r"\D", ""), r"\d{1,10}$", 0))
+    key = (F.when(F.col("kind") == "phone", F.regexp_replace(F.regexp_replace(F.regexp_replace(written, COUNTRY, ""), r"\D", ""), "^0", ""))
            .when(F.col("kind").isin("number", "account"), F.regexp_replace(written, "[ -]", "")).otherwise(written))
     return (found.select("digest", "gaps", "entities", F.posexplode("entities").alias("pos", "entity"))
             .withColumn("kind", kind).withColumn("key", key).select("digest", "pos", "entity", "kind", "key"))
@@ -83,6 +96,7 @@ def _template() -> Column:
     rest = F.substring(core, F.lit(1), F.length(core) - 1)
     return (F.when(kind == "email", F.concat(F.substring(core, F.lit(1), F.length(core) - domain_end), F.repeat(F.lit("K"), domain_end)))
             .when(kind == "address", _plain(octets)).when(kind == "secret", F.regexp_replace(core, "[a-f]", "H"))
+            .when(kind == "long_address", F.concat(F.lit("K"), F.regexp_replace(rest, "[a-f]", "H")))
             .when(kind == "account", F.concat(F.lit("KK"), F.substring(core, F.lit(3), F.length(core))))
             .when(kind == "his_name", F.concat(rest, F.lit("M"))).when(kind == "her_name", F.concat(rest, F.lit("F")))
             .when(kind.isin("number", "phone"), F.regexp_replace(core, "^[1-9]", "B")).otherwise(core))
