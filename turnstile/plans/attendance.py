@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from turnstile import schemas
 from turnstile.functions.joins import bounded_broadcast
 from turnstile.functions.time import utc_instant
-from turnstile.operators import attendance, hierarchy, passback
+from turnstile.operators import attendance, hierarchy, passback, restatements, shifts
 from turnstile.plans.pipeline import Pipeline, stages_sql
 from turnstile.session import run_dir
 from turnstile.sources import write_snapshot
@@ -56,6 +56,24 @@ def absence_report(spark: SparkSession, folder: str, start: _dt.date = _dt.date(
     return attendance.absences(p.tables.team_members, p.tables.auth_users, p.daily(), start, end)
 
 
+def attendance_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Attendance that changed after its report of 06:00 UTC on the next day, so that reports can be corrected."""
+    p = Pipeline(spark, folder)
+    out = run_dir(spark, "attendance_restatements")
+    swipes, busy = p.stored_valid_swipes(f"{out}/swipes"), p.busy_badges()
+    stays = write_snapshot(passback.decide_and_pair(swipes, busy)[1], f"{out}/stays")
+    days = write_snapshot(restatements.days_to_check(swipes, stays), f"{out}/days")
+    reported = restatements.reported_attendance(swipes, days, busy=busy)
+    return restatements.restatements(reported, attendance.daily_attendance(stays), days)
+
+
+def shift_learning(spark: SparkSession, folder: str) -> DataFrame:
+    """Three shifts learned from when people usually arrive, and everyone's own."""
+    p = Pipeline(spark, folder)
+    arrivals = shifts.usual_arrivals(p.valid_swipes(), p.tables.team_members)
+    return shifts.learn_shifts(write_snapshot(arrivals, run_dir(spark, "usual_arrivals")))
+
+
 def team_closure(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the team tree and write its transitive closure.
 
@@ -212,6 +230,31 @@ FROM (SELECT employee_id, count(*) AS n, min(work_date) AS s
                    work_date - CAST(row_number() OVER (PARTITION BY employee_id ORDER BY work_date) AS INTEGER) AS g
             FROM daily) GROUP BY employee_id, g)
 GROUP BY employee_id""")
+# Works out every date anew from all swipes that had landed when it was reported.
+ATTENDANCE_RESTATEMENTS_SQL = stages_sql("""
+SELECT employee_id, CAST(make_timestamp(d * 86400000000) AS DATE) AS work_date,
+       CASE WHEN r.us IS NULL THEN 'added' WHEN f.us IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       r.us AS reported_us, f.us AS final_us
+FROM (SELECT * FROM rows_of WHERE day_known < 1000000000) r
+FULL JOIN (SELECT * FROM rows_of WHERE day_known = 1000000000) f USING (employee_id, d)
+WHERE (r.first_in, r.last_out, r.us) IS DISTINCT FROM (f.first_in, f.last_out, f.us)""", """
+days AS (SELECT unnest(range(min(epoch_us(ts)) // 86400000000, max(epoch_us(ts)) // 86400000000 + 1)) AS day_known FROM valid
+         UNION ALL SELECT 1000000000),
+landed AS (SELECT day_known, employee_id, event_id, epoch_us(ts) AS t, direction
+           FROM valid JOIN days ON epoch_us(received_at) < (day_known + 1) * 86400000000::HUGEINT + 21600000000),
+entries AS (
+  SELECT *, lag(direction) OVER w AS prev, min(CASE WHEN direction = 'OUT' THEN t END) OVER (
+    PARTITION BY day_known, employee_id ORDER BY t, event_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS until
+  FROM landed WINDOW w AS (PARTITION BY day_known, employee_id ORDER BY t, event_id)),
+cut AS (
+  SELECT day_known, employee_id, d, greatest(t, d * 86400000000) AS s, least(until, (d + 1) * 86400000000) AS e
+  FROM (SELECT * FROM entries WHERE direction = 'IN' AND prev IS DISTINCT FROM 'IN' AND until IS NOT NULL) x,
+       LATERAL (SELECT unnest(range(x.t // 86400000000, x.until // 86400000000 + 1)) AS d)),
+rows_of AS (
+  SELECT day_known, employee_id, d, min(s) AS first_in, max(e) AS last_out, CAST(sum(e - s) AS BIGINT) AS us
+  FROM cut WHERE e > s AND (day_known = d OR day_known = 1000000000) GROUP BY day_known, employee_id, d)
+""")
+
 ABSENCE_REPORT_SQL = stages_sql("""
 SELECT CAST(d.day AS DATE) AS work_date, a.employee_id, a.team_id
 FROM assigned a JOIN auth_users u ON u.id = a.employee_id AND u.is_active

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from turnstile.operators import zones
+from turnstile.functions.time import MICROS_PER_DAY, instant_micros
+from turnstile.operators import exposure, zones
 from turnstile.operators.sequence import busy_keys
 from turnstile.plans.pipeline import WHITE_SPACE_CLASS, Pipeline, stages_sql
 from turnstile.session import run_dir
 from turnstile.sources import write_snapshot
 
+CONTAMINATED_ON = dt.date(2026, 3, 18)
+
 
-def _zone_times(p: Pipeline) -> DataFrame:
-    """Who was in which zone when; badges that flood site doors or zone readers are split finer."""
-    raw = p.tables.zone_reads
-    both = p.tables.badge_events.select("employee_id", "ts").unionByName(raw.select("employee_id", "ts"))
+def _busy_badges(p: Pipeline) -> DataFrame | None:
+    """Badges that flood site doors or zone readers, whose history is split finer."""
+    both = p.tables.badge_events.select("employee_id", "ts").unionByName(p.tables.zone_reads.select("employee_id", "ts"))
     busy = write_snapshot(busy_keys(both), run_dir(p.spark, "busy_badges"))
-    return zones.zone_times(p.stays(), zones.zone_reads_valid(raw), None if busy.isEmpty() else busy)
+    return None if busy.isEmpty() else busy
+
+
+def _zone_times(p: Pipeline, busy: DataFrame | None) -> DataFrame:
+    """Who was in which zone when."""
+    return zones.zone_times(p.stays(), zones.zone_reads_valid(p.tables.zone_reads), busy)
 
 
 def door_dwell_by_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,13 +34,25 @@ def door_dwell_by_zone(spark: SparkSession, folder: str) -> DataFrame:
 
     Adds up to the time on site of the daily attendance.
     """
-    return zones.dwell_by_day(_zone_times(Pipeline(spark, folder)))
+    p = Pipeline(spark, folder)
+    return zones.dwell_by_day(_zone_times(p, _busy_badges(p)))
 
 
 def zone_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
     """Every period in which an inner zone held more people than allowed, with the peak."""
     p = Pipeline(spark, folder)
-    return zones.limit_breaches(_zone_times(p), p.tables.zones)
+    return zones.limit_breaches(_zone_times(p, _busy_badges(p)), p.tables.zones)
+
+
+def exposure_trace(spark: SparkSession, folder: str, day: dt.date = CONTAMINATED_ON) -> DataFrame:
+    """Everyone whom a contamination of the first zone on ``day`` may have reached, and when."""
+    p = Pipeline(spark, folder)
+    busy = _busy_badges(p)
+    first_zone = p.tables.zones.agg(F.min("zone_id")).first()[0]
+    start = instant_micros(dt.datetime.combine(day, dt.time()))
+    times = write_snapshot(_zone_times(p, busy), run_dir(spark, "zone_times"))
+    visits = exposure.zone_visits(times, busy)
+    return exposure.exposure_trace(visits, F.col("zone_id") == F.lit(first_zone), start, start + MICROS_PER_DAY)
 
 
 # Reference SQL (DuckDB dialect): each closed stay is cut at its own reads.
