@@ -213,3 +213,30 @@ def test_groups_are_seeded_from_a_folder_of_files(spark, tmp_path):
     assert sorted(map(tuple, table.collect())) == [(4, "Admin"), (5, "Night shift"), (6, "Visitors")]
     again, _ = prov.group_insert_missing(table, names, ["file_name", "position"])
     assert {r.state for r in again.collect()} == {"exists"}
+
+
+def test_setup_of_a_whole_folder(spark, tmp_path):
+    """Every file has an outcome, also an empty one; a second run over the results creates nothing."""
+    from pyspark.sql import functions as F
+
+    from turnstile.sources.manifests import name_within, seed_source
+    files = tmp_path / "all files"
+    (files / "site é+1").mkdir(parents=True)
+    # Made-up manifests.
+    for name, text in {"a.json": '{"groups": ["Admin", "Night shift", "Night shift"], "default_superuser": {"username": " root ", "email": "r@x.org"}}',
+                       "b.json": "", "c.json": "[]", "d.json": '{"groups": ["Night shift"], "default_superuser": {"username": " "}}',
+                       "site é+1/e%41.json": '{"default_superuser": {"username": "root", "is_staff": ""}}', "f.json": "{}", "g.txt": "{}"}.items():
+        (files / name).write_text(text)
+    manifests = seed_source(spark, str(files)).withColumn("file_name", name_within(F.col("file_name"), f"file://{files}/"))
+    groups = spark.createDataFrame([(4, "Admin")], "id long, name string")
+    users = spark.createDataFrame([], "id long, username string, email string, first_name string, last_name string, is_staff boolean, "
+                                      "is_superuser boolean, is_active boolean, last_login timestamp, date_joined timestamp")
+    got = {r.file_name: tuple(r)[1:] for r in P.seed_folder(manifests, groups, users, str(tmp_path / "first")).collect()}
+    assert got == {
+        "a.json": ("loaded", 1, 2, "created", None), "b.json": ("invalid_json", None, None, None, None),
+        "c.json": ("not_object", None, None, None, None), "d.json": ("loaded", 0, 1, "rejected", "blank_username"),
+        "site é+1/e%41.json": ("loaded", 0, 0, "updated", None), "f.json": ("loaded", 0, 0, "rejected", "missing_superuser")}
+    groups, users = (spark.read.parquet(str(tmp_path / "first" / t)) for t in ("groups", "accounts"))
+    assert [(r.username, r.email, r.is_staff, r.is_superuser) for r in users.collect()] == [("root", "", False, True)]
+    again = P.seed_folder(manifests, groups, users.drop("state"), str(tmp_path / "second")).collect()
+    assert all(not r.groups_created and r.admin_state != "created" for r in again)
