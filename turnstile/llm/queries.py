@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.llm import mixing, packing, page_text, piece_counts, quality, sharding, simhash, surrogates, token_files
+from turnstile.llm import (mixing, packing, page_text, piece_counts, quality, ranked_search, secret_scan, sharding, simhash, surrogates,
+                           token_files, whitening)
 from turnstile.llm.common import read_table
 
 SHARDS = 24
@@ -63,3 +64,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of those found by pattern."""
+    model = secret_scan.default_model(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return secret_scan.secret_digests(secret_scan.find_secrets(read_table(spark, folder, "documents"), model))
+
+
+def benchmark_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight strongest components, scaled to unit variance."""
+    return whitening.whitened_vectors(read_table(spark, folder, "embeddings"))
