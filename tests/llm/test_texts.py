@@ -1,5 +1,7 @@
 """Surrogates, page text and text fingerprints."""
 
+import time
+
 from turnstile.llm import digests, page_layouts, page_text, surrogates
 
 
@@ -47,6 +49,32 @@ def test_surrogates_for_european_forms(spark):
     assert replaced(spark, others) == others
 
 
+def test_a_person_is_replaced_everywhere_in_a_text(spark):
+    # Invented people.
+    texts = ["Mr. John Smith arrived. Later Smith left, then John Smith's dog. Smithson stayed, smith too.",
+             "Mr Smith came. Mr Smith's car, O'Brien.", "Later Smith left.", "Mrs. O'Brien's and O’Brien, O'Brien!"]
+    one, two, three, four = replaced(spark, texts)
+    first, last = one.split()[1:3]
+    last = last.rstrip(".")
+    assert one == f"Mr. {first} {last} arrived. Later {last} left, then {first} {last}'s dog. Smithson stayed, smith too."
+    assert "John" not in one and "Smith " not in one
+    name = two.split()[1]
+    assert name == last and two == f"Mr {name} came. Mr {name}'s car, O'Brien."
+    assert three == texts[2]
+    assert four.split()[1].removesuffix("'s") == four.split()[-1].rstrip("!") != "O'Brien"
+
+
+def test_surrogates_of_endless_entities(spark):
+    """Very long runs neither stop the job nor take it long, and a column may be called digest."""
+    texts = ["a@b" + ".c" * 200_000, "0123456789abcdef" * 60_000, "x" * 1_000_000 + "@y.org", "Mr. " + "Ab" * 200_000, "1." * 300_000, "a:" * 300_000]
+    docs = spark.createDataFrame([(i, t, "mine") for i, t in enumerate(texts)], "doc_id long, text string, digest string")
+    start = time.monotonic()
+    rows = surrogates.replace_personal_data(docs, "s").orderBy("doc_id").collect()
+    assert time.monotonic() - start < 120
+    assert [r._replaced for r in rows[:4]] == [1, 1, 1, 1] and {r.digest for r in rows} == {"mine"}
+    assert all(r.text != t and len(r.text) == len(t) for r, t in zip(rows[:4], texts))
+
+
 def test_surrogates_stay_distinct(spark):
     """More short addresses than a random draw could keep apart."""
     texts = [f"host 1.2.{i}.{j}" for i in range(1, 10) for j in range(1, 60)]
