@@ -1,5 +1,6 @@
 """Surrogates, page text and text fingerprints."""
 
+import re
 import time
 
 from turnstile.llm import digests, page_layouts, page_text, surrogates
@@ -100,6 +101,30 @@ def test_model_on_held_out_layouts():
     assert right / total > 0.97
 
 
+def test_content_without_wrapping():
+    """Of new pages whose content has no wrapping few come out empty, and surroundings alone hold no content."""
+    model, bare, empty, alone, filled = page_text.default_model(), 0, 0, 0, 0
+    for page in page_layouts.labelled_pages(1500, seed=99):
+        content = f'<p {page_layouts.LABEL}="yes">'
+        if content in page:
+            bare += 1
+            empty += not model.text(page)
+            alone += 1
+            filled += bool(model.text(re.sub(f"{content}.*?</p>", "", page)))
+    assert bare > 100 and empty < 0.1 * bare
+    assert filled < 0.1 * alone
+
+
+def test_malformed_pages():
+    read = page_text.default_model().text
+    words = "Some words of the text, and then some more of them."
+    for start in ("<head><title>t</title><body>", "<head><title>t</title>", "<html><head><meta charset=utf-8><link rel=x></head>", "<![foo[x]]>", "<![ x>", "<!DOCTYPE [x>",
+                  "<!x y='", "<![CDATA[ x ]]>".replace(" ]]", "")):
+        assert words in read(f"{start}<article><p>{words}</p></article>") or start.endswith("'")
+    for broken in ("<!", "<![", "<![ x", "<!-", "</", "<a", "&#", "<![if !x]>", "<![endif]", "<?x"):
+        assert isinstance(read(f"<p>{words}{broken}"), str) and isinstance(read(broken), str)
+
+
 def test_marginals_equal_enumeration():
     """Messages give the same probabilities as summing over all states of a small tree."""
     from itertools import product

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from turnstile.llm.page_layouts import LABEL, labelled_pages
 
 # Elements that never hold text to read. An annotation repeats its formula in another notation.
-DROPPED = frozenset("script style noscript template head title svg canvas iframe object audio video "
+DROPPED = frozenset("script style noscript template title svg canvas iframe object audio video "
                     "select option datalist button textarea annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements inside a line; their text belongs to the block around them.
@@ -42,6 +42,7 @@ ROOT = "root"
 PAGE = frozenset({ROOT, "html", "body"})
 # Plain nodes next to each other mostly share their state, so each of them tells less than alone.
 PLAIN_WEIGHT = 0.2
+LIKELY, POSSIBLE = 0.5, 0.1
 # Tags that name the part of a page that they hold.
 NAMED = frozenset("article aside dialog footer form header main nav".split())
 
@@ -68,6 +69,10 @@ class PageTree(HTMLParser):
         self.close()
         self.end_text()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections are unknown to HTML, which reads them as comments."""
+        return self.parse_bogus_comment(i)
+
     def end_text(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
@@ -89,6 +94,8 @@ class PageTree(HTMLParser):
         if tag in DROPPED:
             self.skipped, self.depth = tag, 1
             return
+        if tag == "head":  # its end tag may be missing, and what it holds is dropped or has no text
+            return
         if tag in VOID:
             self.parts.append(" ")
             if tag == "hr":
@@ -204,9 +211,15 @@ class ContentModel:
         return [x / (1 + x) for x in belief]
 
     def text(self, html: str) -> str:
-        """The blocks of the main content in page order, with an empty line between them."""
+        """The blocks of the main content in page order, with an empty line between them.
+
+        Where no block is more likely content than not, those that may well be are taken, since
+        content that nothing is wrapped around has little that speaks for it.
+        """
         nodes = PageTree(html).nodes
-        return "\n\n".join(n.text for n, p in zip(nodes, self.marginals(nodes)) if n.tag == "text" and p > 0.5)
+        texts = [(n.text, p) for n, p in zip(nodes, self.marginals(nodes)) if n.tag == "text"]
+        least = LIKELY if any(p > LIKELY for _, p in texts) else POSSIBLE
+        return "\n\n".join(text for text, p in texts if p > least)
 
 
 @lru_cache(maxsize=1)
