@@ -1,7 +1,9 @@
 """Near-duplicates, quality, mixing, packing and sharding against plain Python versions."""
 
+import itertools
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -36,6 +38,14 @@ def test_near_duplicate_groups(spark, odd_docs):
     assert sorted(d for d in kept if d is not None) == sorted(d for d, _, c in want if d == c and d is not None and d < 100) and None in kept
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    words = lambda seed, n=60: " ".join(random.Random(seed).choices([f"w{i}" for i in range(500)], k=n))
+    rows = [(1, words(1)), (1, words(2)), (1, words(2)), (2, words(1)), (3, words(3)), (3, words(4)), (4, words(4)), (5, words(5)), (5, words(5)), (None, words(5))]
+    kept = simhash.keep_one_of_each(spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, fp int")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted(
+        [(1, words(1)), (1, words(2)), (3, words(3)), (3, words(4)), (5, words(5)), (0, words(5))])
+
+
 def test_links_in_blocks_connect_the_same(spark):
     """A variant with many members is compared block by block and loses no link."""
     rng = random.Random(1)
@@ -93,6 +103,38 @@ def test_targets_and_flow():
     assert mixing.words_to_take(groups, {"a": 200.0, "b": 100.0}) == {("a",): 100, ("b",): 100, ("a", "b"): 100}
 
 
+def test_flow_equals_the_best_of_all():
+    """Over small groups, the words taken are as many, and as seldom repeated, as the best of all choices."""
+    for seed in range(25):
+        draw = random.Random(seed)
+        names = "abcd"[:draw.randint(1, 4)]
+        groups = {tuple(sorted(draw.sample(names, draw.randint(1, min(2, len(names)))))): draw.randint(0, 3) for _ in range(3)}
+        targets = {s: float(draw.randint(0, 4)) for s in names}
+
+        def fits(taken):  # every set of groups finds room in the sources it touches
+            return all(sum(taken[g] for g in some) <= sum(targets[s] for s in set().union(*some))
+                       for k in range(1, len(groups) + 1) for some in itertools.combinations(groups, k))
+
+        value = lambda taken: (sum(taken.values()), -sum(max(0, taken[g] - groups[g]) for g in groups))
+        choices = (dict(zip(groups, n)) for n in itertools.product(*(range(2 * size + 1) for size in groups.values())))
+        got = mixing.words_to_take(groups, targets)
+        assert fits(got) and value(got) == max(map(value, filter(fits, choices)))
+
+
+def test_a_source_for_every_domain():
+    sizes = {f"site{i}": i % 97 for i in range(100_000)}
+    start = time.monotonic()
+    taken = mixing.words_to_take({(s,): n for s, n in sizes.items()}, mixing.source_targets(sizes))
+    assert time.monotonic() - start < 60
+    assert abs(sum(taken.values()) / sum(sizes.values()) - 1.5) < 0.01
+
+
+def test_mix_with_a_column_named_sources(spark):
+    docs = spark.createDataFrame([(i, "a b c", f"s{i % 2}", "mine") for i in range(20)], "doc_id long, text string, source string, sources string")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and 25 <= mixed.count() <= 35
+
+
 def test_mix_meets_targets(spark, odd_docs):
     rows = [(i, "w " * (1 + i * 7 % 50), "abc"[i % 5 % 3]) for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

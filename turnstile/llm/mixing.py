@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from turnstile.functions.joins import bounded_broadcast
 from turnstile.llm.common import running_total, stored
 
 WEIGHTS = (3, 1, 2)
@@ -37,15 +38,15 @@ def source_targets(sizes: dict[str | None, int], weights: tuple = WEIGHTS, share
     """
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
-    total, full = share * sum(sizes.values()), {}
-    while True:
-        free = [s for s in order if s not in full]
-        left, sum_of_weights = total - sum(full.values()), sum(weight[s] for s in free)
-        target = {s: left * weight[s] / sum_of_weights for s in free}
-        over = {s: float(max_copies * sizes[s]) for s in free if target[s] > max_copies * sizes[s]}
-        if not over:
-            return {s: (full | target)[s] for s in order}
-        full |= over
+    left, free = share * sum(sizes.values()), sum(weight.values())
+    target = {}
+    # Once the sources with the least room for their weight are full, the rest share what is left.
+    for s in sorted(order, key=lambda s: sizes[s] / weight[s]):
+        most = max_copies * sizes[s]
+        target[s] = float(most) if left * weight[s] > most * free else left * weight[s] / free
+        if target[s] == most:
+            left, free = left - most, free - weight[s]
+    return {s: target[s] for s in order}
 
 
 def min_cost_flow(capacity: dict[tuple, int], cost: dict[tuple, int], start, end) -> dict[tuple, int]:
@@ -87,7 +88,34 @@ def min_cost_flow(capacity: dict[tuple, int], cost: dict[tuple, int], start, end
 
 def words_to_take(groups: dict[tuple, int], targets: dict[str | None, float],
                   max_copies: int = MAX_COPIES) -> dict[tuple, int]:
-    """Words to draw from each group of documents with the same sources, repeats counted."""
+    """Words to draw from each group of documents with the same sources, repeats counted.
+
+    Sources that no document connects are planned apart, and one on its own needs no search.
+    """
+    leader: dict = {}
+
+    def top(source):
+        while leader.setdefault(source, source) != source:
+            leader[source] = source = leader[leader[source]]
+        return source
+
+    for first, *others in filter(None, groups):
+        for other in others:
+            leader[top(other)] = top(first)
+    together: dict = {}
+    for group in groups:
+        if group:
+            together.setdefault(top(group[0]), []).append(group)
+    taken = dict.fromkeys(groups, 0)
+    for part in together.values():
+        if len(part) == 1:
+            taken[part[0]] = min(max_copies * groups[part[0]], sum(round(targets[s]) for s in set(part[0])))
+        else:
+            taken |= _flow_to_quotas({g: groups[g] for g in part}, targets, max_copies)
+    return taken
+
+
+def _flow_to_quotas(groups: dict[tuple, int], targets: dict[str | None, float], max_copies: int) -> dict[tuple, int]:
     capacity, cost = {}, {}
     for group, size in groups.items():
         for copy in range(max_copies):
@@ -95,8 +123,8 @@ def words_to_take(groups: dict[tuple, int], targets: dict[str | None, float],
             capacity[edge], cost[edge] = size, copy * copy
         for source in group:
             capacity[("group", group), ("source", source), 0] = max_copies * size
-    for source, target in targets.items():
-        capacity[("source", source), "end", 0] = round(target)
+    for source in {s for group in groups for s in group}:
+        capacity[("source", source), "end", 0] = round(targets[source])
     flow = min_cost_flow(capacity, cost, "start", "end")
     return {g: sum(flow["start", ("group", g), copy] for copy in range(max_copies)) for g in groups}
 
@@ -124,7 +152,7 @@ def copies_by_group(sized: DataFrame, weights: tuple = WEIGHTS, share: float = S
         T.StructType([sized.schema["sources"], T.StructField("_whole", T.LongType()), T.StructField("_rest", T.LongType())]))
     earlier = running_total(sized, ["sources"], "_hash", ["doc_id"], "size", "_earlier")
     # A document is drawn when more than half of it lies within the words still wanted.
-    drawn = earlier.join(F.broadcast(wanted), "sources").where(F.col("_earlier") + F.col("size") / 2 < F.col("_rest"))
+    drawn = earlier.join(bounded_broadcast(wanted), "sources").where(F.col("_earlier") + F.col("size") / 2 < F.col("_rest"))
     last = drawn.groupBy("sources").agg(F.max("_hash").alias("_below"))
     plan = stored(wanted.join(last, "sources", "left").select("sources", "_whole", "_below"), "mix")
     known = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], "source string, source_size long, target double")
@@ -134,8 +162,8 @@ def copies_by_group(sized: DataFrame, weights: tuple = WEIGHTS, share: float = S
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``_copies``, how often the mix takes each row of ``docs``, by its ``_sources`` and ``_hash``."""
     copies = F.col("_whole") + F.coalesce(F.col("_hash") <= F.col("_below"), F.lit(False)).cast("long")
-    return (docs.join(F.broadcast(plan), docs["_sources"] == plan["sources"])
-            .withColumn("_copies", copies).drop("sources", "_whole", "_below"))
+    plan = bounded_broadcast(plan.withColumnRenamed("sources", "_planned"))
+    return docs.join(plan, F.col("_sources") == F.col("_planned")).withColumn("_copies", copies).drop("_planned", "_whole", "_below")
 
 
 def seeded_order(seed: int):
@@ -150,7 +178,7 @@ def mix_shares(docs: DataFrame, seed: int = 7) -> DataFrame:
     plan, known = copies_by_group(sized)
     mixed = with_copies(sized.withColumnRenamed("sources", "_sources"), plan)
     source = F.col("_sources")[0]
-    return (mixed.withColumn("_source", source).join(F.broadcast(known), F.col("_source").eqNullSafe(F.col("source")))
+    return (mixed.withColumn("_source", source).join(bounded_broadcast(known), F.col("_source").eqNullSafe(F.col("source")))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("_copies")).alias("taken")))
 
 

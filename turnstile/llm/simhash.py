@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -140,6 +141,18 @@ def near_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, block: int
             .mapInArrow(link, "a long, b long"))
 
 
+def _grouped(docs: DataFrame, words_in_shingle: int, max_distance: int) -> DataFrame:
+    """``doc_id`` and ``fp`` of every document, and the ``component_id`` and ``first_fp`` of the document that its group starts with."""
+    prints = stored(fingerprints(docs, words_in_shingle), "simhash")
+    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash_distinct")
+    roots = connected_components(near_links(distinct.select("fp"), max_distance))
+    grouped = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    first = F.min(F.when(F.col("first_id").isNotNull(), F.struct("first_id", "fp"))).alias("first")
+    component = (grouped.join(grouped.groupBy("root").agg(first), "root")
+                 .select("fp", F.col("first.first_id").alias("component_id"), F.col("first.fp").alias("first_fp")))
+    return prints.join(component, "fp")
+
+
 def near_duplicate_groups(docs: DataFrame, words_in_shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` in hexadecimal and ``component_id``, the smallest id that
     a chain of fingerprints within ``max_distance`` bits reaches.
@@ -148,13 +161,7 @@ def near_duplicate_groups(docs: DataFrame, words_in_shingle: int = SHINGLE_WORDS
     Repeated rows are each returned. A row with a null id links others and gets
     the smallest id of its group, null if there is none.
     """
-    prints = stored(fingerprints(docs, words_in_shingle), "simhash")
-    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash_distinct")
-    roots = connected_components(near_links(distinct.select("fp"), max_distance))
-    grouped = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    component = grouped.join(smallest, "root").select("fp", "component_id")
-    return prints.join(component, "fp").select(
+    return _grouped(docs, words_in_shingle, max_distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -162,12 +169,20 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of every near-duplicate group, with all its columns.
 
     Documents with a null id stay, as no other row can stand for them by its id. The join
-    takes the ids that go, which are far fewer than those that stay.
+    takes the ids that go, which are far fewer than those that stay. Where different texts
+    share an id, they are told apart by their fingerprints.
     """
-    groups = stored(near_duplicate_groups(docs).select("doc_id", "component_id"), "simhash_groups")
-    gone = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct(), "simhash_gone")
-    left = docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
-    n, ids = groups.where("doc_id = component_id").agg(F.count("*"), F.count_distinct("doc_id")).first()
-    if n > ids:  # repeated rows
-        left = left.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(left.where("doc_id is null"))
-    return left
+    @F.pandas_udf("long")
+    def fingerprint_of(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t or "") for t in texts], np.uint64).view(np.int64))
+
+    groups = stored(_grouped(docs, SHINGLE_WORDS, MAX_DISTANCE).where("doc_id is not null"), "simhash_groups")
+    per_id = groups.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("rows"))
+    again = stored(per_id.where("rows > 1"), "simhash_repeated")
+    leaving = groups.where("doc_id <> component_id or fp <> first_fp").select(F.col("doc_id").alias("_id"), F.col("fp").alias("_fp"))
+    gone = stored(leaving.distinct(), "simhash_gone")
+    if again.isEmpty():
+        return docs.join(gone, docs["doc_id"] == gone["_id"], "left_anti")
+    repeated = docs.join(again, docs["doc_id"] == again["_id"], "left_semi").withColumns({"_id": F.col("doc_id").cast("long"), "_fp": fingerprint_of("text")})
+    return (docs.join(gone.unionByName(again.select("_id", F.lit(0).cast("long").alias("_fp"))), docs["doc_id"] == F.col("_id"), "left_anti")
+            .unionByName(repeated.dropDuplicates(["_id", "_fp"]).join(gone, ["_id", "_fp"], "left_anti").select(*docs.columns)))

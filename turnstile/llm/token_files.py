@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -26,7 +27,8 @@ def _write(location: str, data: bytes) -> None:
     """Write a file whole or not at all, so that a lost or repeated task leaves no part of one."""
     from pyarrow import fs
 
-    store, path = fs.FileSystem.from_uri(location)
+    # Spark's names for the scheme of one store, of which pyarrow knows the first.
+    store, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
     store.create_dir(posixpath.dirname(path), recursive=True)
     part = f"{path}.{uuid.uuid4().hex}"
     with store.open_output_stream(part) as out:
@@ -65,7 +67,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     ordered = (docs.select(range_number(cuts)(F.col("doc_id")).alias("shard"),
                            F.coalesce("doc_id", F.lit(-2**63)).alias("doc_id"), "text")
-               .repartitionById(len(cuts) + 1, F.col("shard")).sortWithinPartitions("doc_id"))
+               .repartitionById(len(cuts) + 1, F.col("shard")).sortWithinPartitions("doc_id", "text"))
     files = stored(ordered.mapInArrow(write, "shard int, docs long, n_tokens long"), "token_shards")
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
