@@ -240,3 +240,49 @@ def test_setup_of_a_whole_folder(spark, tmp_path):
     assert [(r.username, r.email, r.is_staff, r.is_superuser) for r in users.collect()] == [("root", "", False, True)]
     again = P.seed_folder(manifests, groups, users.drop("state"), str(tmp_path / "second")).collect()
     assert all(not r.groups_created and r.admin_state != "created" for r in again)
+
+
+def test_rights_and_their_use(spark):
+    """Made-up accounts: unbroken periods, a change of email inside one, a right given back, and logins at the edges."""
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from turnstile.operators import rights
+    day = lambda d: None if d is None else datetime(2026, 3, d)
+    history = [("ann", 1, None, True, False), ("ann", 2, day(3), True, True), ("ann", 3, day(5), True, True), ("ann", 4, day(8), False, True),
+               ("ann", 5, day(9), True, False), ("bob", 1, day(4), False, False), ("cy", 1, day(2), True, None)]
+    versions = spark.createDataFrame(history, "username string, version int, valid_from timestamp, is_staff boolean, is_superuser boolean")
+    periods = rights.rights_periods(versions)
+    logins = [("ann", 200, day(1)), ("ann", 200, day(3)), ("ann", 401, day(6)), ("ann", 200, day(8)), ("Ann", 200, day(6)), ("bob", 200, day(5))]
+    tried = spark.createDataFrame(logins, "name string, status int, ts timestamp").withColumn(
+        "user", F.when(F.col("status") == 200, F.struct(F.col("name").alias("username"), F.lit(True).alias("isStaff"))))
+    assert sorted(map(tuple, rights.rights_use(periods, tried).collect())) == [
+        ("ann", "staff", 1, None, day(8), 2, day(3)), ("ann", "staff", 5, day(9), None, 0, None),
+        ("ann", "superuser", 2, day(3), day(9), 2, day(8)), ("cy", "staff", 1, day(2), None, 0, None)]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_rights_use_replays_the_history(spark, name):
+    from tests.conftest import data_dir
+    from turnstile.plans.logins import login_log_review
+    folder = data_dir(name)
+    clean = lambda df: [tuple(None if x is None or x != x else x for x in r) for r in df.toPandas().astype(object).itertuples(index=False)]
+    times = {r["attempt_id"]: r["ts"].replace(tzinfo=None) for r in rows(folder, "login_attempts")}
+    seen = {}
+    for r in login_log_review(spark, folder).where("status = 200").collect():
+        seen.setdefault(r.user.username, []).append(times[r.attempt_id])
+    want, held = {}, {}
+    columns = ["username", "version", "valid_from", "valid_to", "is_staff", "is_superuser"]
+    for user, version, since, until, *flags in sorted(clean(P.account_history_build(spark, folder).select(*columns)), key=lambda r: r[:2]):
+        for right, flag in zip(("staff", "superuser"), flags):
+            first = held.get((user, right)) if version > 1 else None
+            held[user, right] = (first or version) if flag else None
+            if flag:
+                want[user, right, first or version] = (want[user, right, first][0] if first else since, until)
+    expected = set()
+    for key, (since, until) in want.items():
+        inside = [t for t in seen.get(key[0], []) if (since is None or t >= since) and (until is None or t < until)]
+        expected.add((*key, since, until, len(inside), max(inside, default=None)))
+    got = clean(P.rights_use_review(spark, folder))
+    assert len(got) == len(expected) and set(got) == expected and any(r[5] for r in got)

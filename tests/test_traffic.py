@@ -20,6 +20,7 @@ def con(sf):
     (T.traffic_peaks, T.TRAFFIC_PEAKS_SQL),
     (T.building_shift_peaks, T.BUILDING_SHIFT_PEAKS_SQL),
     (T.door_daily_usage, T.DOOR_DAILY_USAGE_SQL),
+    (T.decision_queue_replay, T.DECISION_QUEUE_SQL),
 ])
 def test_against_sql(spark, sf, con, job, sql):
     assert_same(job(spark, sf), con, sql)

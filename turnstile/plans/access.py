@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.joins import bounded_broadcast
 from turnstile.functions.time import MICROS_PER_HOUR, micros, utc_date, utc_instant
-from turnstile.operators import passback, swipes
+from turnstile.operators import ledger_store, movement, passback, swipes
 from turnstile.operators.sequence import with_neighbors
 from turnstile.plans.pipeline import Pipeline, stages_sql
 from turnstile.session import run_dir
@@ -217,7 +217,42 @@ def outage_backlog_merge(spark: SparkSession, folder: str, cutoff: str = "2026-0
     return out.select("event_id", "employee_id", "ts", "direction", "granted", "reason", "previous_reason")
 
 
+def ledger_difference(spark: SparkSession, folder: str, old: str = "2026-03-23 00:00", new: str = "2026-03-24 00:00") -> DataFrame:
+    """What a day of newly landed swipes changed in the decision ledger.
+
+    The ledgers of all swipes landed before ``old`` and before ``new`` are stored, then compared
+    by their checksums; only the parts that differ are read again.
+    """
+    p = Pipeline(spark, folder)
+    base = run_dir(spark, "ledger_difference")
+    v = p.stored_valid_swipes(f"{base}/swipes")
+    for name, until in (("old", old), ("new", new)):
+        landed = v.where(F.col("received_at") < utc_instant(until))
+        ledger_store.store_ledger(passback.passback_decide(landed, p.busy_badges()), f"{base}/{name}")
+    return ledger_store.ledger_difference(spark, f"{base}/old", f"{base}/new")
+
+
+def impossible_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Badges seen at two buildings faster than nearly anyone moves between them: likely shared or copied."""
+    p = Pipeline(spark, folder)
+    moves = movement.building_moves(p.valid_swipes(), p.tables.doors, p.busy_badges())
+    return movement.impossible_moves(write_snapshot(moves, f"{run_dir(spark, 'impossible_moves')}/moves"))
+
+
+def frequent_door_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of doors that at least 1% of people follow within a day, to plan gates and routes."""
+    p = Pipeline(spark, folder)
+    return movement.frequent_door_paths(p.valid_swipes(), busy=p.busy_badges())
+
+
 # Reference SQL (DuckDB dialect) for the access jobs at their default parameters.
+FREQUENT_DOOR_PATHS_SQL = stages_sql("""
+SELECT array_to_string(path, '>') AS path, CAST(len(path) AS INTEGER) AS doors, CAST(count(DISTINCT employee_id) AS BIGINT) AS people
+FROM (SELECT employee_id, unnest(list_transform(range(i + 2, len(walk) + 1), lambda j: walk[i + 1:j])) AS path
+      FROM (SELECT employee_id, walk, unnest(range(0, len(walk))) AS i
+            FROM (SELECT employee_id, list(door_id ORDER BY ts, event_id) AS walk FROM valid WHERE door_id IS NOT NULL
+                  GROUP BY employee_id, (epoch_us(ts) + 28800000000) // 86400000000)))
+GROUP BY path HAVING people >= 2 AND people * 100 >= (SELECT count(DISTINCT employee_id) FROM valid WHERE door_id IS NOT NULL)""")
 TAILGATING_PAIRS_SQL = stages_sql("""
 SELECT exit_event_id, employee_id, door_id, make_timestamp(o) AS exit_ts, entry_event_id, other_employee_id, i - o AS gap_us
 FROM (SELECT *, row_number() OVER (PARTITION BY exit_event_id ORDER BY abs(i - o), i, entry_event_id) AS rn
@@ -324,3 +359,12 @@ combined AS (SELECT * FROM valid WHERE received_at < {_at('2026-03-16 06:30')} O
 before_outage AS ({decide_sql('landed')}),
 merged AS ({decide_sql('combined')})
 """)
+LEDGER_DIFFERENCE_SQL = stages_sql("""
+SELECT coalesce(o.event_id, n.event_id) AS event_id,
+       CASE WHEN o.event_id IS NULL THEN 'added' WHEN n.event_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.reason AS old_reason, n.reason AS new_reason
+FROM old_ledger o FULL JOIN new_ledger n ON o.event_id = n.event_id WHERE o.reason IS DISTINCT FROM n.reason""", f"""
+old_swipes AS (SELECT * FROM valid WHERE received_at < {_at('2026-03-23 00:00')}),
+new_swipes AS (SELECT * FROM valid WHERE received_at < {_at('2026-03-24 00:00')}),
+old_ledger AS ({decide_sql('old_swipes')}),
+new_ledger AS ({decide_sql('new_swipes')})""")

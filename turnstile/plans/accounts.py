@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.functions.time import utc_instant
-from turnstile.operators import directory
+from turnstile.operators import directory, likeness
 from turnstile.plans.pipeline import WHITE_SPACE_CLASS
 from turnstile.sources import Tables
 
@@ -89,6 +89,12 @@ def role_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
     return directory.role_drift(t.auth_users, t.user_group_links, t.auth_groups, t.org_teams)
 
 
+def likely_same_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of accounts whose names and emails are nearly alike: maybe one person with two badges."""
+    users = Tables(spark, folder).auth_users
+    return likeness.similar_pairs(users.select("id", likeness.triples(likeness.account_text()).alias("elements")))
+
+
 # Reference SQL (DuckDB dialect) for the directory jobs at their default parameters.
 _SEARCH_FIELDS_SQL = ["username", "email", "first_name", "last_name"]
 
@@ -159,3 +165,10 @@ SELECT manager_id AS account_id, 'manager_not_in_group' AS issue FROM tm WHERE m
 UNION SELECT user_id, 'manager_group_without_team' FROM mgr WHERE user_id NOT IN (SELECT manager_id FROM tm)
 UNION SELECT id, 'superuser_not_admin' FROM auth_users WHERE is_superuser AND id NOT IN (SELECT user_id FROM adm)
 """
+LIKELY_SAME_PERSON_SQL = f"""
+WITH texts AS (
+  SELECT id, trim(regexp_replace(lower(concat_ws(' ', first_name, last_name, split_part(email, '@', 1))), '{WHITE_SPACE_CLASS}+', ' ', 'g')) AS t
+  FROM auth_users),
+sets AS (SELECT id, list_distinct([t[i:i + 2] FOR i IN range(1, len(t) - 1)]) AS g FROM texts WHERE len(t) >= 3)
+SELECT a.id AS account_id, b.id AS other_id, len(list_intersect(a.g, b.g)) / len(list_distinct(a.g || b.g)) AS similarity
+FROM sets a JOIN sets b ON a.id < b.id WHERE len(list_intersect(a.g, b.g)) * 2 >= len(list_distinct(a.g || b.g))"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.functions.joins import bounded_broadcast
 from turnstile.functions.time import instant_micros
-from turnstile.operators import traffic
+from turnstile.operators import outages, queueing, traffic
 from turnstile.plans.pipeline import Pipeline, stages_sql
 
 
@@ -57,6 +57,16 @@ def traffic_forecast(spark: SparkSession, folder: str, horizon_start: str | None
     return traffic.traffic_forecast(Pipeline(spark, folder).valid_swipes(), 15, start)
 
 
+def silent_doors(spark: SparkSession, folder: str, start: str = "2026-03-01 16:00", weeks: int = 5) -> DataFrame:
+    """For each door the stretch of time in which its swipes most clearly failed to arrive, against its usual week."""
+    return outages.silent_doors(Pipeline(spark, folder).valid_swipes(), instant_micros(start), weeks)
+
+
+def decision_queue_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long people would wait, per 15-minute window, if one service took 50 ms for every decision."""
+    return queueing.waits_by_window(queueing.queue_waits(Pipeline(spark, folder).valid_swipes()))
+
+
 # Reference SQL (DuckDB dialect) for the exact traffic jobs.
 WINDOW_COUNTS_CTE = """
 windows AS (
@@ -93,3 +103,10 @@ SELECT door_id, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day,
        CAST(count(*) FILTER (WHERE NOT granted) AS BIGINT) AS denied,
        CAST(count(DISTINCT employee_id) AS BIGINT) AS people
 FROM decisions GROUP BY door_id, CAST(make_timestamp(epoch_us(ts)) AS DATE)""")
+DECISION_QUEUE_SQL = stages_sql("""
+SELECT make_timestamp(us // 900000000 * 900000000) AS window_start, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE start > us) AS BIGINT) AS waited, CAST(sum(start - us) AS BIGINT) AS total_wait_us,
+       CAST(max(start - us) AS BIGINT) AS max_wait_us
+FROM (SELECT us, k * 50000 + max(us - k * 50000) OVER (ORDER BY k) AS start
+      FROM (SELECT epoch_us(ts) AS us, row_number() OVER (ORDER BY ts, event_id) AS k FROM valid))
+GROUP BY us // 900000000""")
