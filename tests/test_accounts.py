@@ -62,7 +62,9 @@ def test_similar_accounts_equal_a_comparison_of_all(spark):
     """Made-up sets with repeats, single elements and none, against every pair."""
     draw = random.Random(5)
     sets = [(i, sorted(draw.sample("abcdefghijkl", draw.choice([0, 1, 2, 3, 4, 6, 9])))) for i in range(150)]
-    for at_least in (0.5, 0.8):
+    large = [f"x{k}" for k in range(70)]
+    sets += [(150 + i, sorted(draw.sample(large, draw.choice([20, 29, 31, 45, 59, 62])))) for i in range(60)]
+    for at_least in (0.3, 0.5, 0.8):
         got = {(r.account_id, r.other_id): r.similarity for r in
                similar_pairs(spark.createDataFrame(sets, "id long, elements array<string>"), at_least).collect()}
         want = {(i, j): len(set(a) & set(b)) / len(set(a) | set(b)) for i, a in sets for j, b in sets if i < j and (a or b)}
