@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.conftest import ODD_TEXTS
 from turnstile.llm.piece_counts import PieceCounter, piece_counts
-from turnstile.llm.token_files import token_index
+from turnstile.llm.token_files import read_token_shards, token_index, write_token_shards
 from turnstile.llm.tokens import encoder
 from turnstile.llm.wavelet import TokenShard, encode_shard
 
@@ -57,6 +57,18 @@ def test_token_files_hold_every_document(spark, odd_docs, tokenizers):
     assert token_index(odd_docs.limit(0), path, end_id=2).count() == 0
 
 
+def test_files_are_closed_when_full(spark, tokenizers, tmp_path):
+    """Made-up documents, a third under one id: no file goes beyond its size by more than one document."""
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    rows = [(5 if i % 3 else i, "word " * (i % 40)) for i in range(300)] + [(301, "long " * 5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    files = write_token_shards(docs, str(tmp_path), path, 2, tokens_per_shard=500).orderBy("shard").collect()
+    assert len(files) > 5 and sum(f.docs for f in files) == 301 and max(f.n_tokens for f in files[:-1]) < 550
+    assert [f.start for f in files] == [sum(f.n_tokens for f in files[:i]) for i in range(len(files))]
+    found = read_token_shards(spark, str(tmp_path)).orderBy("shard", "start").collect()
+    assert [r.doc_id for r in found] == sorted(r[0] for r in rows)
+
+
 def longest_match(word, vocabulary):
     count, at = 0, 0
     while at < len(word):

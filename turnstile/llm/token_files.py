@@ -1,7 +1,8 @@
-"""Writes a corpus as token files, one wavelet matrix per range of document ids."""
+"""Writes a corpus as token files in ascending order of document ids, one wavelet matrix each."""
 
 from __future__ import annotations
 
+import math
 import posixpath
 import re
 import uuid
@@ -13,14 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turnstile.llm.common import id_ranges, range_number, stored
+from turnstile.llm.common import few_at_once, stored
 from turnstile.llm.tokens import encoder
 from turnstile.llm.wavelet import TokenShard, encode_shard
 from turnstile.session import run_dir
 
 # Encoding is most of the work here, so more words are kept than elsewhere, in about 200 MB.
 MAX_CACHED_WORDS = 900_000
-DOCS_PER_SHARD = 4096
+TOKENS_PER_SHARD = 2_500_000
+# Text in one range of ids: enough ranges to keep a small cluster busy, but none beyond the greatest size.
+USUAL_RANGE_BYTES, GREATEST_RANGE_BYTES = 8 * 1024 ** 2, 1024 ** 3
+SHARDS_PER_RANGE = 1 << 24
 
 
 def _write(location: str, data: bytes) -> None:
@@ -36,39 +40,58 @@ def _write(location: str, data: bytes) -> None:
     store.move(part, path)
 
 
+def _ranges(docs: DataFrame) -> int:
+    """How many ranges of ids to cut ``docs`` into."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    busy = 8 * docs.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(size / GREATEST_RANGE_BYTES), min(busy, math.ceil(size / USUAL_RANGE_BYTES)))
+
+
 def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
-                       docs_per_shard: int = DOCS_PER_SHARD) -> DataFrame:
+                       tokens_per_shard: int = TOKENS_PER_SHARD) -> DataFrame:
     """Encode every document and write shard files of documents in ascending id order.
 
     ``docs`` needs ``doc_id`` and ``text``; a null text is empty, and rows with a
-    null id come first, under the id -2^63. ``end_id`` follows each document. Returns one row per
-    file: ``shard``, ``docs``, ``n_tokens`` and ``start``, the tokens of all
+    null id come first, under the id -2^63. ``end_id`` follows each document. A file is
+    closed once it holds ``tokens_per_shard`` tokens, so a task never holds more than that and one
+    document, however long the texts are and however many share an id. Returns one row per
+    file: ``shard``, ascending with the ids, ``docs``, ``n_tokens`` and ``start``, the tokens of all
     files before it. An empty table gives no file.
     """
-    cuts = id_ranges(docs, "doc_id", docs_per_shard)
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer, MAX_CACHED_WORDS).encode
         ids, parts, ends, shard = [], [], [], None
-        for batch in batches:
-            for number, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("shard", "doc_id", "text"))):
-                shard = number
+
+        def close() -> pa.RecordBatch:
+            upto = np.cumsum(ends)
+            _write(f"{folder}/shard-{shard:015d}.tokens", encode_shard(np.frombuffer(b"".join(parts), "<u4"), np.array(ids), upto))
+            row = pa.RecordBatch.from_pydict({"shard": [shard], "docs": [len(ids)], "n_tokens": [int(upto[-1])]})
+            for held in (ids, parts, ends):
+                held.clear()
+            return row
+
+        held = 0
+        for batch in few_at_once(batches):
+            for number, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("range", "doc_id", "text"))):
+                if shard is None:
+                    shard = number * SHARDS_PER_RANGE
                 part = encode(text or "") + end
                 ids.append(doc_id)
                 parts.append(part)
                 ends.append(len(part) // 4)
+                held += ends[-1]
+                if held >= tokens_per_shard:
+                    yield close()
+                    shard, held = shard + 1, 0
         if ids:
-            ends = np.cumsum(ends)
-            data = encode_shard(np.frombuffer(b"".join(parts), "<u4"), np.array(ids), ends)
-            _write(f"{folder}/shard-{shard:06d}.tokens", data)
-            yield pa.RecordBatch.from_pydict({"shard": [shard], "docs": [len(ids)], "n_tokens": [int(ends[-1])]},
-                                             pa.schema([("shard", pa.int32()), ("docs", pa.int64()), ("n_tokens", pa.int64())]))
-
-    ordered = (docs.select(range_number(cuts)(F.col("doc_id")).alias("shard"),
-                           F.coalesce("doc_id", F.lit(-2**63)).alias("doc_id"), "text")
-               .repartitionById(len(cuts) + 1, F.col("shard")).sortWithinPartitions("doc_id", "text"))
-    files = stored(ordered.mapInArrow(write, "shard int, docs long, n_tokens long"), "token_shards")
+            yield close()
+
+    ordered = (docs.select(F.coalesce("doc_id", F.lit(-2**63)).alias("doc_id"), "text")
+               .repartitionByRange(_ranges(docs), "doc_id").withColumn("range", F.spark_partition_id().cast("long"))
+               .sortWithinPartitions("doc_id", "text"))
+    files = stored(ordered.mapInArrow(write, "shard long, docs long, n_tokens long"), "token_shards")
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
 
@@ -85,13 +108,13 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts, file.doc_ends)]
                 number = int(path.as_py().rpartition("-")[2].partition(".")[0])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(sums), number, "i4")), pa.array(file.doc_ids), pa.array(starts),
+                    [pa.array(np.full(len(sums), number, "i8")), pa.array(file.doc_ids), pa.array(starts),
                      pa.array(file.doc_ends - starts), pa.array(sums, pa.int64())],
                     ["shard", "doc_id", "start", "n_tokens", "ids_crc32"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.tokens").load(folder)
     return files.select("path", "content").mapInArrow(
-        read, "shard int, doc_id long, start long, n_tokens long, ids_crc32 long")
+        read, "shard long, doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_index(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -100,7 +123,7 @@ def token_index(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     folder = run_dir(docs.sparkSession, "token_files")
     files = write_token_shards(docs, folder, tokenizer, end_id)
     if files.isEmpty():
-        return docs.sparkSession.createDataFrame([], "doc_id long, start long, n_tokens long, ids_crc32 long, shard int")
+        return docs.sparkSession.createDataFrame([], "doc_id long, start long, n_tokens long, ids_crc32 long, shard long")
     found = read_token_shards(docs.sparkSession, folder)
     return (found.join(files.select("shard", F.col("start").alias("_first")), "shard")
             .select("doc_id", (F.col("_first") + F.col("start")).alias("start"), "n_tokens", "ids_crc32", "shard"))
