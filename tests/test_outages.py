@@ -70,3 +70,9 @@ def test_queue_equals_a_replay(spark):
     got = sorted(map(tuple, queue_waits(df).select(micros("ts"), "wait_us").collect()))
     assert got == sorted(want) and max(want, key=lambda w: w[1])[1] > 0
     assert queue_waits(df.limit(0)).isEmpty()
+
+
+def test_slow_service(spark):
+    """Ten made-up requests at one instant, each of which takes over half an hour."""
+    df = spark.range(10).select(F.col("id").alias("event_id"), F.timestamp_micros(F.lit(0)).alias("ts"))
+    assert sorted(r.wait_us for r in queue_waits(df, 2_000_000_000).collect()) == [k * 2_000_000_000 for k in range(10)]

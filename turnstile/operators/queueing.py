@@ -23,7 +23,7 @@ def queue_waits(swipes: DataFrame, service_us: int = SERVICE_US) -> DataFrame:
     split = write_snapshot(swipes.select("ts", "event_id").repartitionByRange("ts", "event_id").withColumn("part", F.spark_partition_id()),
                            run_dir(swipes.sparkSession, "queue"))
     order = Window.partitionBy("part").orderBy("ts", "event_id")
-    placed = split.withColumn("k", F.row_number().over(order) - 1).withColumn("slack", micros("ts") - F.col("k") * F.lit(service_us))
+    placed = split.withColumn("k", F.row_number().over(order).cast("bigint") - 1).withColumn("slack", micros("ts") - F.col("k") * F.lit(service_us))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = (placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.max("slack").alias("slack"))
               .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), "slack")
