@@ -79,3 +79,10 @@ def test_text_of_an_account(spark):
     assert [r.t for r in got] == ["éva li eva.li", "éva li eva.li", "", "a b"]
     assert got[0].g == ["éva", "va ", "a l", " li", "li ", "i e", " ev", "eva", "va.", "a.l", ".li"]
     assert got[2].g == [] and got[3].g == ["a b"]
+
+
+def test_keys_of_similar_accounts_are_not_broadcast(spark):
+    """A few made-up sets have so many keys that no task may get them all."""
+    sets = spark.createDataFrame([(i, [f"{i % 7}{k}" for k in range(20)]) for i in range(20)], "id long, elements array<string>")
+    plan = similar_pairs(sets)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan

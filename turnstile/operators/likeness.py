@@ -33,6 +33,17 @@ def _threes(elements: Column) -> Column:
         after(elements, i), lambda y, j: F.transform(after(after(elements, i), j), lambda z: F.xxhash64(x, y, z))))))
 
 
+def _marks(elements: Column) -> list[Column]:
+    """128 bits in two numbers; each element sets the one that its hash names.
+
+    Where the bits of two sets differ, some element is in only one of them, and each such bit has another element.
+    """
+    place = lambda x: F.pmod(F.xxhash64(x), F.lit(128))
+    half = lambda k: F.transform(F.filter(elements, lambda x: F.floor(place(x) / 64) == k), lambda x: F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), (place(x) % 64).cast("int")))
+    return [F.aggregate(half(k), F.lit(0).cast("bigint"), lambda a, b: a.bitwiseOR(b)).alias(f"marks{k}") for k in range(2)]
+
+
 def _meeting_keys(sets: DataFrame, at_least: float) -> tuple[DataFrame, DataFrame]:
     """Keys under which each set meets all larger ones, and all smaller ones, that may be similar enough.
 
@@ -54,7 +65,9 @@ def _meeting_keys(sets: DataFrame, at_least: float) -> tuple[DataFrame, DataFram
     meets_few = F.ceil(with_smaller * F.lit(2 * at_least / (1 + at_least)) - 1e-9) < 3
     larger = F.concat(F.when((with_larger >= 3) & (with_smaller <= LARGE_SET), _threes(start(with_smaller, 3))).otherwise(none),
                       F.when(meets_few | (n > LARGE_SET), ones(with_smaller)).otherwise(none))
-    keyed = lambda keys: sets.select("group", n.alias("n"), F.explode(F.array_distinct(keys)).alias("key"))
+    # A small table of sets has a great many keys, so its making is spread over all tasks.
+    spread = sets.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    keyed = lambda keys: spread.select("group", n.alias("n"), "marks0", "marks1", F.explode(F.array_distinct(keys)).alias("key"))
     return keyed(smaller), keyed(larger)
 
 
@@ -73,14 +86,18 @@ def similar_pairs(sets: DataFrame, at_least: float = 0.5) -> DataFrame:
     common = single.groupBy("element").agg(F.count(F.lit(1)).alias("n"))
     ranked = write_snapshot(single.join(bounded_broadcast(common), "element").groupBy("group")
                             .agg(F.array_sort(F.collect_list(F.struct("n", "element"))).alias("ranked"))
-                            .select("group", F.col("ranked.element").alias("elements")), f"{folder}/ranked")
+                            .select("group", F.col("ranked.element").alias("elements"), *_marks(F.col("ranked.element"))), f"{folder}/ranked")
     smaller, larger = _meeting_keys(ranked, at_least)
-    other = larger.select(F.col("group").alias("other"), F.col("n").alias("other_n"), "key")
-    met = (smaller.join(other, "key")
-           .where((F.struct("n", "group") < F.struct("other_n", "other")) & (F.col("n") >= F.col("other_n") * F.lit(at_least) - 1e-9))
+    other = larger.select(F.col("group").alias("other"), "key", *[F.col(c).alias(f"other_{c}") for c in ("n", "marks0", "marks1")])
+    differing = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("marks0", "marks1"))
+    may_be_alike = ((F.col("n") >= F.col("other_n") * F.lit(at_least) - 1e-9)
+                    & (differing <= (F.col("n") + F.col("other_n")) * F.lit((1 - at_least) / (1 + at_least)) + 1e-9))
+    # Spark takes the keys for no larger than their sets and would send them all to every task, through the driver.
+    met = (smaller.join(other.hint("merge"), "key")
+           .where((F.struct("n", "group") < F.struct("other_n", "other")) & may_be_alike)
            .select("group", "other").distinct())
     shared = F.size(F.array_intersect("elements", "other_elements"))
-    alike = (met.join(ranked, "group").join(ranked.select(F.col("group").alias("other"), F.col("elements").alias("other_elements")), "other")
+    alike = (met.join(ranked.select("group", "elements"), "group").join(ranked.select(F.col("group").alias("other"), F.col("elements").alias("other_elements")), "other")
              .select("group", "other", (shared / (F.size("elements") + F.size("other_elements") - shared)).alias("similarity"))
              .where(F.col("similarity") >= at_least))
     same = groups.where(F.size("ids") > 1).select("group", F.col("group").alias("other"), F.lit(1.0).alias("similarity"))
