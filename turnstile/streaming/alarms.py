@@ -14,6 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from turnstile.operators import logins as login_ops
 from turnstile.streaming.live import validated
+from turnstile.streaming.people import after_last, from_state, group_of_people
 
 # Ship this module's state function with the job, so executors run it even
 # where the package is not installed.
@@ -21,44 +22,44 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OVERSTAY_HOURS = 16
 ALARM_SCHEMA = "employee_id long, entry_event_id long, entry_ts timestamp, alarm_at timestamp"
-# The last swipe counted, the stay that is open, and the stays that may still raise an alarm.
-STATE_SCHEMA = "last_us long, last_id long, open_us long, open_id long, waiting_us array<long>, waiting_ids array<long>"
+# For each person of a group the last swipe counted and, if inside, the stay that is open; then the stays that may still raise an alarm.
+LAST_SWIPE = {"employee_id": "int64", "us": "int64", "event_id": "int64", "is_in": "bool", "open_us": "int64", "open_id": "int64"}
+STAY = {"employee_id": "int64", "us": "int64", "event_id": "int64"}
+STATE_SCHEMA = ("last_people array<long>, last_us array<long>, last_ids array<long>, last_in array<boolean>, open_us array<long>, "
+                "open_ids array<long>, waiting_people array<long>, waiting_us array<long>, waiting_ids array<long>")
+
+
+def _follow(rows: pd.DataFrame, last: pd.DataFrame, waiting: pd.DataFrame, limit_us: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The last swipes and waiting stays after ``rows``; copies, and swipes read after a later one, change nothing."""
+    rows, _ = after_last(rows.assign(open_us=rows["us"], open_id=rows["event_id"]), last)
+    entry = rows["is_in"] & ~rows["was_in"] & ~rows["kept"]
+    # A stay starts at the last entry, or is the one that was open before.
+    start = np.maximum.accumulate(np.where(entry | rows["kept"], np.arange(len(rows)), 0))
+    rows["open_us"], rows["open_id"] = rows["open_us"].to_numpy()[start], rows["open_id"].to_numpy()[start]
+    in_time = rows[~rows["is_in"] & rows["was_in"] & (rows["us"] - rows["open_us"] <= limit_us)]
+    waiting = pd.concat([waiting, rows.loc[entry, list(STAY)]], ignore_index=True)
+    ended = pd.MultiIndex.from_frame(waiting).isin(pd.MultiIndex.from_frame(in_time[["employee_id", "open_us", "open_id"]]))
+    return rows.drop_duplicates("employee_id", keep="last")[list(LAST_SWIPE)], waiting[~ended]
 
 
 def _watch(limit_us: int):
     def watch(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Follow one person's swipes of this micro-batch, and raise the alarms that stream time has reached."""
-        last, opened, waiting = (0, 0), None, []
-        if state.exists:
-            last_us, last_id, open_us, open_id, waiting_us, waiting_ids = state.get
-            last, waiting = (last_us, last_id), list(zip(waiting_us, waiting_ids))
-            opened = None if open_us is None else (open_us, open_id)
-        rows = pd.DataFrame() if state.hasTimedOut else pd.concat(list(chunks), ignore_index=True)
-        if len(rows):
-            us, ids, is_in = (rows.sort_values(["us", "event_id"])[c].to_numpy() for c in ("us", "event_id", "is_in"))
-            if state.exists:  # copies, and swipes read after a later one, change nothing
-                new = (us > last[0]) | ((us == last[0]) & (ids > last[1]))
-                us, ids, is_in = us[new], ids[new], is_in[new]
-            if len(us):
-                last = int(us[-1]), int(ids[-1])
-                was_in = np.concatenate([[opened is not None], is_in[:-1]])
-                entries = list(zip(us[is_in & ~was_in].tolist(), ids[is_in & ~was_in].tolist()))
-                exits = us[~is_in & was_in].tolist()
-                # Entries and exits alternate, so the n-th exit ends the n-th stay.
-                stays = [opened] * (opened is not None) + entries
-                in_time = {stay for stay, end in zip(stays, exits) if end - stay[0] <= limit_us}
-                waiting = [stay for stay in waiting + entries if stay not in in_time]
-                opened = stays[-1] if len(stays) > len(exits) else None
+        """Follow a group of people's swipes of this micro-batch, and raise the alarms that stream time has reached."""
+        held = state.get if state.exists else None
+        last = from_state(held and held[:len(LAST_SWIPE)], LAST_SWIPE)
+        waiting = from_state(held and held[len(LAST_SWIPE):], STAY)
+        if not state.hasTimedOut:
+            rows = pd.concat(list(chunks), ignore_index=True)
+            last, waiting = _follow(rows[["employee_id", "us", "event_id", "is_in"]], last, waiting, limit_us)
         now = state.getCurrentWatermarkMs()
-        due = [stay for stay in waiting if stay[0] + limit_us < now * 1000]
-        waiting = [stay for stay in waiting if stay[0] + limit_us >= now * 1000]
-        state.update((*last, *(opened or (None, None)), [us for us, _ in waiting], [i for _, i in waiting]))
-        if waiting:
-            state.setTimeoutTimestamp(max(now + 1, -(-(min(waiting)[0] + limit_us) // 1000)))
-        if due:
-            entry = pd.Series([us for us, _ in due])
-            yield pd.DataFrame({"employee_id": key[0], "entry_event_id": [i for _, i in due],
-                                "entry_ts": pd.to_datetime(entry, unit="us"), "alarm_at": pd.to_datetime(entry + limit_us, unit="us")})
+        passed = waiting["us"] + limit_us < now * 1000
+        due, waiting = waiting[passed], waiting[~passed]
+        state.update(tuple(table[c].tolist() for table, columns in ((last, LAST_SWIPE), (waiting, STAY)) for c in columns))
+        if len(waiting):
+            state.setTimeoutTimestamp(max(now + 1, -(-(int(waiting["us"].min()) + limit_us) // 1000)))
+        if len(due):
+            yield pd.DataFrame({"employee_id": due["employee_id"], "entry_event_id": due["event_id"],
+                                "entry_ts": pd.to_datetime(due["us"], unit="us"), "alarm_at": pd.to_datetime(due["us"] + limit_us, unit="us")})
 
     return watch
 
@@ -68,12 +69,12 @@ def overstay_alarms(stream: DataFrame, hours: float = OVERSTAY_HOURS, delay: str
 
     Stream time trails the latest swipe by ``delay``. Each person's timer runs on it, so the alarm
     comes while the person is still inside, not when they leave. The state is a few numbers per
-    person; copies of a swipe need no memory of their own, since they are no later than the last
+    person, kept for groups of people; copies of a swipe need no memory of their own, since they are no later than the last
     swipe counted. Swipes read after stream time, or after a later swipe of the same person, are ignored.
     """
     swipes = (validated(stream.withWatermark("ts", delay)).where(F.col("reject_reason").isNull())
-              .select("employee_id", "event_id", "ts", F.unix_micros("ts").alias("us"), (F.col("direction_norm") == "IN").alias("is_in")))
-    return swipes.groupBy("employee_id").applyInPandasWithState(
+              .select(group_of_people(), "employee_id", "event_id", "ts", F.unix_micros("ts").alias("us"), (F.col("direction_norm") == "IN").alias("is_in")))
+    return swipes.groupBy("people").applyInPandasWithState(
         _watch(int(hours * 3_600_000_000)), ALARM_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
