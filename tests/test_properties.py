@@ -9,6 +9,7 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from turnstile.operators.sequence import busy_keys
 from turnstile.operators import attendance, passback
@@ -100,3 +101,13 @@ def test_hot_badges_split_into_minute_buckets_give_same_result(spark, items):
     got = sorted(((r.employee_id, r.entry_event_id, r.entry_ts, r.exit_event_id, r.exit_ts)
                   for r in stays.collect()), key=repr)
     assert got == want_stays
+
+
+def test_stays_shuffle_their_swipes_once(spark):
+    """The pass over made-up swipes and the summaries of their spans read one shuffle."""
+    df = spark.range(500).select(
+        F.col("id").alias("event_id"), (F.col("id") % 20).alias("employee_id"), F.timestamp_seconds(F.col("id") * 9000).alias("ts"),
+        F.when(F.col("id") % 40 < 20, "IN").otherwise("OUT").alias("direction"), F.lit(1).alias("door_id"))
+    stays = passback.decide_and_pair(df)[1]
+    stays.collect()
+    assert "ReusedExchange" in stays._jdf.queryExecution().executedPlan().toString()

@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions.time import diff_micros, micros
+from turnstile.functions.time import MICROS_PER_DAY, diff_micros, micros
 from turnstile.operators.sequence import with_neighbors
 
 ORDER = ["ts", "event_id"]
+# People swipe a few times a day, so a span of one day would carry about as many summaries as swipes.
+SPAN_US = 28 * MICROS_PER_DAY
 DECISION_COLUMNS = ["event_id", "employee_id", "ts", "direction", "door_id", "granted", "reason"]
 
 
@@ -34,7 +36,7 @@ def passback_decide(swipes: DataFrame, busy: DataFrame | None = None) -> DataFra
     orphan_exit when the person was already outside.
     """
     ctx = with_neighbors(swipes.select("event_id", "employee_id", "ts", "direction", "door_id"),
-                         "employee_id", ORDER, ["direction"], prev=True, busy=busy)
+                         "employee_id", ORDER, ["direction"], prev=True, busy=busy, bucket_us=SPAN_US)
     granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
     return ctx.select("event_id", "employee_id", "ts", "direction", "door_id",
                       granted.alias("granted"), reason.alias("reason"))
@@ -60,7 +62,7 @@ def stay_pairing(decisions: DataFrame, busy: DataFrame | None = None) -> DataFra
     """
     ctx = with_neighbors(decisions.select("event_id", "employee_id", "ts", "direction", "reason"),
                          "employee_id", ORDER, [], prev=False, next_match=F.col("direction") == "OUT",
-                         busy=busy)
+                         busy=busy, bucket_us=SPAN_US)
     return _stays_from(ctx)
 
 
@@ -68,15 +70,17 @@ def decide_and_pair(swipes: DataFrame, busy: DataFrame | None = None) -> tuple[D
     """Decisions and stays from one pass over each person's ordered swipes.
 
     The previous swipe gives the decision and the first later OUT ends the
-    stay an ok IN starts, so both come out of the same shuffle and sort.
+    stay an ok IN starts, so both come out of the same kind of pass. Stays need no
+    door; without it, all parts of their pass read the same columns and share one shuffle.
     Returns ``(decisions, stays)``.
     """
-    ctx = with_neighbors(swipes.select("event_id", "employee_id", "ts", "direction", "door_id"),
-                         "employee_id", ORDER, ["direction"], prev=True,
-                         next_match=F.col("direction") == "OUT", busy=busy)
-    granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
-    decided = ctx.select(*DECISION_COLUMNS[:5], granted.alias("granted"), reason.alias("reason"), "next_match")
-    return decided.drop("next_match"), _stays_from(decided)
+    def decided(*columns: str) -> DataFrame:
+        ctx = with_neighbors(swipes.select(*columns), "employee_id", ORDER, ["direction"], prev=True,
+                             next_match=F.col("direction") == "OUT", busy=busy, bucket_us=SPAN_US)
+        granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
+        return ctx.select(*columns, granted.alias("granted"), reason.alias("reason"), "next_match")
+
+    return decided(*DECISION_COLUMNS[:5]).drop("next_match"), _stays_from(decided(*DECISION_COLUMNS[:4]))
 
 
 def presence_snapshot(decisions: DataFrame, at: Column) -> DataFrame:
@@ -109,7 +113,7 @@ def audit_trail(swipes: DataFrame, start: Column, end: Column,
     src = swipes.select("event_id", "employee_id", "ts", "direction", "door_id")
     if employees is not None:
         src = src.join(employees.select("employee_id").distinct(), "employee_id", "left_semi")
-    ctx = with_neighbors(src, "employee_id", ORDER, ["direction", "door_id"], prev=True, ordinal=True, busy=busy)
+    ctx = with_neighbors(src, "employee_id", ORDER, ["direction", "door_id"], prev=True, ordinal=True, busy=busy, bucket_us=SPAN_US)
     granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
     return ctx.where((F.col("ts") >= start) & (F.col("ts") < end)).select(
         *DECISION_COLUMNS[:5], granted.alias("granted"), reason.alias("reason"),
@@ -172,7 +176,7 @@ def decide_after(ledger: DataFrame, new_swipes: DataFrame, busy: DataFrame | Non
     context = _last_state(ledger.join(people, "employee_id", "left_semi"))
     combined = (new_swipes.select(*cols).withColumn("_ctx", F.lit(False))
                 .unionByName(context.select(*cols).withColumn("_ctx", F.lit(True))))
-    ctx = with_neighbors(combined, "employee_id", ORDER, ["direction"], prev=True, busy=busy)
+    ctx = with_neighbors(combined, "employee_id", ORDER, ["direction"], prev=True, busy=busy, bucket_us=SPAN_US)
     granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
     return ctx.where(~F.col("_ctx")).select(*cols, granted.alias("granted"), reason.alias("reason"))
 
@@ -203,7 +207,7 @@ def backlog_reconcile(ledger: DataFrame, backlog: DataFrame, busy: DataFrame | N
                                           F.lit(False).alias("_ctx")))
                 .unionByName(context.select(*cols, F.lit(None).cast("string").alias("previous_reason"),
                                             F.lit(True).alias("_ctx"))))
-    ctx = with_neighbors(combined, "employee_id", ORDER, ["direction"], prev=True, busy=busy)
+    ctx = with_neighbors(combined, "employee_id", ORDER, ["direction"], prev=True, busy=busy, bucket_us=SPAN_US)
     granted, reason = _decide(F.col("direction"), F.col("prev.direction"))
     redone = ctx.where(~F.col("_ctx")).select(*cols, granted.alias("granted"), reason.alias("reason"),
                                              "previous_reason")

@@ -65,7 +65,7 @@ def reported_attendance(swipes: DataFrame, days: DataFrame, delay_us: int = REPO
     edge = lambda df, day, event_id, direction: df.select(
         F.lit(event_id).alias("event_id"), report, from_micros(day * MICROS_PER_DAY).alias("ts"), F.lit(direction).alias("direction"),
         F.lit(None).cast("int").alias("door_id"))
-    history = (known.select("event_id", report, "ts", "direction", "door_id")
+    history = (known.select("event_id", report, "ts", "direction", F.lit(None).cast("int").alias("door_id"))
                .unionByName(edge(before, F.col("day"), FIRST_ID, "IN"))
                .unionByName(edge(later_out, F.col("day") + 1, LAST_ID, "OUT")))
     if busy is not None:

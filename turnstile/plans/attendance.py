@@ -61,7 +61,7 @@ def attendance_restatements(spark: SparkSession, folder: str) -> DataFrame:
     p = Pipeline(spark, folder)
     out = run_dir(spark, "attendance_restatements")
     swipes, busy = p.stored_valid_swipes(f"{out}/swipes"), p.busy_badges()
-    stays = write_snapshot(passback.decide_and_pair(swipes, busy)[1], f"{out}/stays")
+    stays = write_snapshot(passback.decide_and_pair(swipes, busy)[1].select("employee_id", "entry_ts", "exit_ts"), f"{out}/stays")
     days = write_snapshot(restatements.days_to_check(swipes, stays), f"{out}/days")
     reported = restatements.reported_attendance(swipes, days, busy=busy)
     return restatements.restatements(reported, attendance.daily_attendance(stays), days)
