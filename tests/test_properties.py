@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from turnstile.operators.sequence import busy_keys
 from turnstile.operators import attendance, passback
+from turnstile.session import prepare
 
 BASE = dt.datetime(2026, 3, 2)
 SCHEMA = "event_id long, employee_id long, ts timestamp, direction string, door_id int"
@@ -111,3 +112,18 @@ def test_stays_shuffle_their_swipes_once(spark):
     stays = passback.decide_and_pair(df)[1]
     stays.collect()
     assert "ReusedExchange" in stays._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_shuffles_can_be_cut_finer(spark):
+    """Ten times the rows take more tasks, not larger ones, beyond the session's number of partitions."""
+    prepare(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keep = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")}
+    try:
+        for key in keep:
+            spark.conf.set(key, "10k")
+        df = spark.range(100_000).groupBy(F.xxhash64("id").alias("key")).count()
+        assert df.select(F.spark_partition_id().alias("part")).distinct().count() > parts
+    finally:
+        for key, value in keep.items():
+            spark.conf.set(key, value)
