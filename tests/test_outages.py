@@ -76,3 +76,10 @@ def test_slow_service(spark):
     """Ten made-up requests at one instant, each of which takes over half an hour."""
     df = spark.range(10).select(F.col("id").alias("event_id"), F.timestamp_micros(F.lit(0)).alias("ts"))
     assert sorted(r.wait_us for r in queue_waits(df, 2_000_000_000).collect()) == [k * 2_000_000_000 for k in range(10)]
+
+
+def test_long_queue(spark):
+    """50,000 made-up requests at one instant, each answered 50 ms after the one before."""
+    df = spark.range(50_000).select(F.col("id").alias("event_id"), F.timestamp_micros(F.lit(0)).alias("ts"))
+    total, longest = queue_waits(df).agg(F.sum("wait_us"), F.max("wait_us")).first()
+    assert (total, longest) == (50_000 * 50_000 * 49_999 // 2, 49_999 * 50_000)
