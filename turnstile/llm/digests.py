@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from turnstile.llm.common import few_at_once
+
 # Bytes in a window, and windows in a neighbourhood.
 WINDOW = 64
 # Texts of fewer bytes have few such windows and are also cut into smaller ones.
@@ -123,13 +125,13 @@ def likeness(a: str, b: str) -> float:
 def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """``df`` with each text column in ``columns`` replaced by its fingerprint under the new name.
 
-    Null is empty. Texts that a batch of rows holds more than once are read once.
+    Null is empty. Texts that a few hundred rows hold more than once are read once.
     """
     kept = [f for f in df.schema if f.name not in columns]
     schema = T.StructType([*kept, *(T.StructField(new, T.StringType()) for new in columns.values())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_once(batches):
             texts = [batch.column(c).cast(pa.binary()).to_pylist() for c in columns]
             known = {t: fingerprint(t or b"") for t in dict.fromkeys(chain(*texts))}
             prints = [pa.array([known[t] for t in column], pa.string()) for column in texts]
